@@ -190,3 +190,105 @@ def result_text_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
 def run_time(now: _dt.datetime | None = None) -> _dt.datetime:
     """The run time used for output stamps."""
     return now or _dt.datetime.now()
+
+
+# ------------------------------------------------------------------ GraphML
+def _scan(spark: SparkSession, base_dir: str):
+    from propgraph.plans.ingest import scan_folder
+
+    return scan_folder(spark, base_dir)
+
+
+def graphml_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key declarations of each well-formed GraphML delivery."""
+    return _scan(spark, base_dir).keys
+
+
+def graphml_elements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every node and edge of each well-formed delivery, with properties resolved to names."""
+    return _scan(spark, base_dir).element_maps.drop("plist")
+
+
+def graphml_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every break of the loader's rules in each delivery."""
+    return _scan(spark, base_dir).violations
+
+
+def graphml_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed vertex table of every valid delivery."""
+    return _scan(spark, base_dir).vertices
+
+
+def graphml_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed edge table of every valid delivery."""
+    return _scan(spark, base_dir).edges
+
+
+def graphml_large_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Element counts and byte size of each well-formed delivery, read in parallel pieces."""
+    return _scan(spark, base_dir).element_counts
+
+
+def graphml_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every delivery into typed tables, setting rejected ones aside; the per-document status."""
+    from propgraph.plans.ingest import ingest
+
+    return ingest(_scan(spark, base_dir), out_dir or scratch_folder(spark, "graphml-ingest"))
+
+
+def doc_routes_up_to_one_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The route question within each valid delivery."""
+    from propgraph.plans.ingest import doc_routes
+
+    return doc_routes(_scan(spark, base_dir))
+
+
+def doc_elevations_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The elevation question within each valid delivery, lists flattened to comma-joined text."""
+    from propgraph.plans.ingest import doc_elevations
+
+    e = doc_elevations(_scan(spark, base_dir))
+    return e.withColumn("Airport elevations", F.array_join("Airport elevations", ","))
+
+
+def route_report_job(
+    spark: SparkSession, base_dir: str, out_base: str | None = None, now: _dt.datetime | None = None
+) -> DataFrame:
+    """The whole batch report over the deliveries: the saved lines of both questions."""
+    from propgraph.plans.ingest import report_job
+
+    return report_job(_scan(spark, base_dir), out_base or scratch_folder(spark, "route-report"), now)
+
+
+def graphml_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the deliveries as a stream until all have been read; the per-document status."""
+    from propgraph.streaming.deliveries import StreamIngest, delivery_stream
+
+    job = StreamIngest(spark, out_dir or scratch_folder(spark, "graphml-stream"))
+    job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
+    return job.status()
+
+
+def route_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report job run as a stream until all deliveries have been read; the saved lines."""
+    from propgraph.streaming.deliveries import StreamReport, delivery_stream
+
+    job = StreamReport(spark, out_dir or scratch_folder(spark, "route-stream"))
+    job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
+    return job.lines()
+
+
+def graphml_snapshot_by_path(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep typed tables current per landing path as deliveries stream in; the current delivery per path."""
+    from propgraph.sinks.snapshot import PathSnapshot
+    from propgraph.sources.graphml import GraphMLScan
+    from propgraph.streaming.deliveries import delivery_stream, run_batches
+
+    snap = PathSnapshot(spark, out_dir or scratch_folder(spark, "path-snapshot"))
+    folder = snap.folder
+    run_batches(
+        delivery_stream(spark, base_dir, "gml_docs.parquet"),
+        lambda batch, batch_id: snap.apply(GraphMLScan(batch).materialize()),
+        f"{folder}/checkpoint",
+    )
+    return snap.summary()
