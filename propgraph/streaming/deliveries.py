@@ -20,7 +20,11 @@ from propgraph.streaming.batch_sink import BatchSink
 
 
 def delivery_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet", files_per_batch: int = 16) -> DataFrame:
-    """The delivery rows of ``landing`` as a stream, a bounded number of files per micro-batch."""
+    """The delivery rows of ``landing`` as a stream, a bounded number of files per micro-batch.
+
+    ``landing`` is a folder or a glob such as ``<folder>/*`` for files in
+    dated subfolders; ``pattern`` filters file names.
+    """
     sample = spark.read.option("pathGlobFilter", pattern).parquet(landing)
     return (
         spark.readStream.schema(sample.schema)
