@@ -35,3 +35,12 @@ def part_counts(spark: SparkSession, vpath: str, epath: str, vertices: DataFrame
     return v.select(F.lit("vertices").alias("graph_table"), "part", "rows").unionByName(
         e.select(F.lit("edges").alias("graph_table"), "part", "rows")
     )
+
+
+# Reference SQL over views air_vertices and air_edges: rows per staged part.
+STAGE_GRAPH_PARTITIONS_SQL = """
+SELECT 'vertices' AS graph_table, type AS part, COUNT(*) AS rows
+FROM air_vertices WHERE type IN ('airport', 'country', 'continent') GROUP BY type
+UNION ALL
+SELECT 'edges', label, COUNT(*) FROM air_edges GROUP BY label
+"""

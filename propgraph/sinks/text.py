@@ -29,3 +29,31 @@ def elevation_lines(elevations: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column as text files into ``folder``, which must not exist yet."""
     lines.select(F.col("line")).write.mode("errorifexists").text(folder)
+
+
+# Reference SQL over views air_vertices and air_edges: both results as saved lines.
+RESULT_TEXT_LINES_SQL = """
+WITH b1 AS (
+  SELECT a.code AS airport, a.code || '-' || b.code AS route
+  FROM air_edges e JOIN air_vertices a ON a.id = e.src JOIN air_vertices b ON b.id = e.dst
+  WHERE e.label = 'route' AND a.type = 'airport' AND b.type = 'airport'
+    AND a.lat < 0 AND a.lon < 0 AND b.code = 'SEA'
+  UNION ALL
+  SELECT a.code, a.code || '-' || c.code || '-' || b.code
+  FROM air_edges e JOIN air_edges d ON d.src = e.dst
+  JOIN air_vertices a ON a.id = e.src JOIN air_vertices c ON c.id = e.dst JOIN air_vertices b ON b.id = d.dst
+  WHERE e.label = 'route' AND d.label = 'route'
+    AND a.type = 'airport' AND c.type = 'airport' AND b.type = 'airport'
+    AND a.lat < 0 AND a.lon < 0 AND b.code = 'SEA'
+), b2 AS (
+  SELECT a."desc" AS continent, c.code || '(' || c."desc" || ')' AS country,
+         '[' || coalesce(string_agg(CAST(b.elev AS VARCHAR), ', ' ORDER BY b.elev), '') || ']' AS elevations
+  FROM air_edges e JOIN air_edges d ON d.dst = e.dst
+  JOIN air_vertices a ON a.id = e.src JOIN air_vertices c ON c.id = d.src JOIN air_vertices b ON b.id = e.dst
+  WHERE a.type = 'continent' AND c.type = 'country' AND b.type = 'airport'
+  GROUP BY 1, 2
+)
+SELECT 'b1' AS result, '[' || coalesce(airport, 'null') || ',' || coalesce(route, 'null') || ']' AS line FROM b1
+UNION ALL
+SELECT 'b2', '[' || coalesce(continent, 'null') || ',' || coalesce(country, 'null') || ',' || elevations || ']' FROM b2
+"""

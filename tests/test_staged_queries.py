@@ -7,6 +7,7 @@ from helpers import bag, duck
 from propgraph import jobs
 from propgraph.operators import projection
 from propgraph.plans import elevations, routes, structure
+from propgraph.sinks import staging, text
 
 CASES = {
     "vertex_kind_projection": projection.VERTEX_KIND_PROJECTION_SQL,
@@ -33,6 +34,20 @@ CASES = {
 }
 
 
+WRITING = {
+    "result_text_lines": text.RESULT_TEXT_LINES_SQL,
+    "stage_graph_partitions": staging.STAGE_GRAPH_PARTITIONS_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_writing_queries_match_reference_sql(spark, folder, name, scratch):
+    base = data_dir(folder)
+    got = bag(getattr(jobs, name)(spark, base, scratch).collect())
+    assert got == duck(base, WRITING[name])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, folder, name):
