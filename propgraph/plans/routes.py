@@ -288,3 +288,20 @@ w AS (
 SELECT a.id AS origin_id, a.code AS origin_code, CAST(w.stops AS INT) AS stops, CAST(w.n AS BIGINT) AS walks
 FROM w JOIN ap a ON a.id = w.v WHERE a.lat < 0 AND a.lon < 0 AND w.n > 0
 """
+
+# Breadth-first search backwards from the destination, as a keyed recursive query.
+FEWEST_STOPS_TO_DESTINATION_SQL = """
+WITH RECURSIVE ap AS (SELECT id, code FROM air_vertices WHERE type = 'airport'),
+r AS (
+  SELECT e.src, e.dst FROM air_edges e
+  JOIN ap s ON s.id = e.src JOIN ap t ON t.id = e.dst WHERE e.label = 'route'
+),
+bfs(v, stops) USING KEY (v) AS (
+  SELECT DISTINCT r.src, 0 FROM r JOIN ap b ON b.id = r.dst WHERE b.code = 'SEA'
+  UNION
+  SELECT r.src, min(w.stops) + 1 FROM r JOIN bfs w ON w.v = r.dst
+  WHERE r.src NOT IN (SELECT v FROM recurring.bfs)
+  GROUP BY r.src
+)
+SELECT b.v AS id, ap.code, CAST(b.stops AS INT) AS stops FROM bfs b JOIN ap ON ap.id = b.v
+"""

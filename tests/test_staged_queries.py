@@ -31,6 +31,7 @@ CASES = {
     "routes_up_to_one_stop": routes.ROUTES_UP_TO_ONE_STOP_SQL,
     "route_count_by_origin": routes.ROUTE_COUNT_BY_ORIGIN_SQL,
     "route_walks_k_stops": routes.ROUTE_WALKS_K_STOPS_SQL,
+    "fewest_stops_to_destination": routes.FEWEST_STOPS_TO_DESTINATION_SQL,
 }
 
 
