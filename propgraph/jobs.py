@@ -193,25 +193,25 @@ def run_time(now: _dt.datetime | None = None) -> _dt.datetime:
 
 
 # ------------------------------------------------------------------ GraphML
-def _scan(spark: SparkSession, base_dir: str):
+def _scan(spark: SparkSession, base_dir: str, upto: str = "full"):
     from propgraph.plans.ingest import scan_folder
 
-    return scan_folder(spark, base_dir)
+    return scan_folder(spark, base_dir, upto=upto)
 
 
 def graphml_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key declarations of each well-formed GraphML delivery."""
-    return _scan(spark, base_dir).keys
+    return _scan(spark, base_dir, "parsed").keys
 
 
 def graphml_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every node and edge of each well-formed delivery, with properties resolved to names."""
-    return _scan(spark, base_dir).element_maps.drop("plist")
+    return _scan(spark, base_dir, "elements").element_maps.drop("plist")
 
 
 def graphml_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every break of the loader's rules in each delivery."""
-    return _scan(spark, base_dir).violations
+    return _scan(spark, base_dir, "elements").violations
 
 
 def graphml_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def graphml_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graphml_large_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Element counts and byte size of each well-formed delivery, read in parallel pieces."""
-    return _scan(spark, base_dir).element_counts
+    return _scan(spark, base_dir, "parsed").element_counts
 
 
 def graphml_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -130,6 +130,8 @@ def read_deliveries(spark: SparkSession, base_dir: str, table: str = "gml_docs")
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
 
 
-def scan_folder(spark: SparkSession, base_dir: str, piece_chars: int = PIECE_CHARS) -> GraphMLScan:
-    """A scan of every delivery in ``base_dir``, materialized in the checkpoint folder."""
-    return GraphMLScan(read_deliveries(spark, base_dir), piece_chars).materialize()
+def scan_folder(
+    spark: SparkSession, base_dir: str, piece_chars: int = PIECE_CHARS, upto: str = "full"
+) -> GraphMLScan:
+    """A scan of every delivery in ``base_dir``, materialized in the checkpoint folder up to ``upto``."""
+    return GraphMLScan(read_deliveries(spark, base_dir), piece_chars).materialize(upto)

@@ -288,7 +288,15 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
 
 
 def _dedupe_last(props: Column) -> Column:
-    """Keep the last occurrence of each property name, in file order."""
+    """Keep the last occurrence of each property name, in file order.
+
+    The quadratic pass runs only for the rare element that repeats a property.
+    """
+    names = F.transform(props, lambda p: p["name"])
+    return F.when(F.size(names) == F.size(F.array_distinct(names)), props).otherwise(_last_of_each(props))
+
+
+def _last_of_each(props: Column) -> Column:
     indexed = F.transform(props, lambda p, i: F.struct(i.alias("i"), p.alias("p")))
     kept = F.filter(
         indexed,
@@ -533,19 +541,24 @@ class GraphMLScan:
         sizes = self.docs.select("doc_id", F.octet_length("body").cast("bigint").alias("bytes"))
         return p.join(sizes, "doc_id").select("doc_id", "nodes", "edges", "bytes")
 
-    def materialize(self) -> GraphMLScan:
-        """Checkpoint the parsed blocks and the resolved elements in the shared checkpoint folder.
+    _STAGES = {
+        "parsed": ("parsed", "document_checks"),
+        "elements": ("parsed", "document_checks", "element_maps"),
+        "full": ("parsed", "document_checks", "element_maps", "violations", "valid"),
+    }
+
+    def materialize(self, upto: str = "full") -> GraphMLScan:
+        """Checkpoint the scan's intermediate tables in the shared checkpoint folder.
 
-        Jobs that derive several outputs call this once: every output then
-        reads the stored rows instead of parsing again, and a lost executor
-        never sends the job back to the raw documents.
+        ``upto`` is ``parsed`` (blocks and document checks), ``elements``
+        (also the resolved elements) or ``full`` (also the violations and the
+        valid documents). Jobs that derive several outputs call this once:
+        every output then reads the stored rows instead of parsing again, and
+        a lost executor never sends the job back to the raw documents.
         """
-        if getattr(self, "_materialized", False):
-            return self
-        self.__dict__["parsed"] = cut_lineage(self.parsed)
-        self.__dict__["document_checks"] = cut_lineage(self.document_checks)
-        self.__dict__["element_maps"] = cut_lineage(self.element_maps)
-        self.__dict__["violations"] = cut_lineage(self.violations)
-        self.__dict__["valid"] = cut_lineage(self.valid)
-        self._materialized = True
+        done = self.__dict__.setdefault("_done", set())
+        for name in self._STAGES[upto]:
+            if name not in done:
+                self.__dict__[name] = cut_lineage(getattr(self, name))
+                done.add(name)
         return self
