@@ -100,7 +100,6 @@ _XML_OPTIONS = {
 
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_VERTEX_TYPES = dict(VERTEX_COLUMNS)
 
 
 # ------------------------------------------------------------------ pieces
