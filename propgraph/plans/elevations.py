@@ -183,7 +183,7 @@ def airport_country_mismatch(graph: PropertyGraph) -> DataFrame:
     return out.where(keep).select(*scope, "airport_id", "airport_country", "country_id", "country_code")
 
 
-# Reference SQL over views air_vertices and air_edges; the list is flattened
+# The same results in SQL over views air_vertices and air_edges, for tests; the list is flattened
 # to comma-joined text, and an all-NULL group gives ''.
 ELEVATIONS_BY_COUNTRY_SQL = """
 SELECT a."desc" AS "Continent", c.code || '(' || c."desc" || ')' AS "Country",

@@ -233,7 +233,7 @@ def fewest_stops(graph: PropertyGraph, destination: str = DESTINATION) -> DataFr
     )
 
 
-# Reference SQL for the route question over views air_vertices and air_edges.
+# The route question in SQL over views air_vertices and air_edges, for tests.
 ROUTES_DIRECT_SQL = """
 SELECT a.code AS "Airport", a.code || '-' || b.code AS "Route"
 FROM air_edges e JOIN air_vertices a ON a.id = e.src JOIN air_vertices b ON b.id = e.dst

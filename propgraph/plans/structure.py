@@ -103,7 +103,7 @@ def route_degrees(graph: PropertyGraph) -> DataFrame:
     return out.select(*scope, "id", "code", o.alias("out_routes"), i.alias("in_routes"), (o * i).alias("two_hop_walks"))
 
 
-# Reference SQL over views air_vertices and air_edges.
+# The same results in SQL over views air_vertices and air_edges, for tests.
 FILTER_EDGES_SQL = "SELECT src, dst, label, dist FROM air_edges WHERE label = 'route'"
 
 FILTER_VERTICES_SQL = """

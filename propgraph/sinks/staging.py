@@ -37,7 +37,7 @@ def part_counts(spark: SparkSession, vpath: str, epath: str, vertices: DataFrame
     )
 
 
-# Reference SQL over views air_vertices and air_edges: rows per staged part.
+# Rows per staged part in SQL over views air_vertices and air_edges, for tests.
 STAGE_GRAPH_PARTITIONS_SQL = """
 SELECT 'vertices' AS graph_table, type AS part, COUNT(*) AS rows
 FROM air_vertices WHERE type IN ('airport', 'country', 'continent') GROUP BY type

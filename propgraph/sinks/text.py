@@ -31,7 +31,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.col("line")).write.mode("errorifexists").text(folder)
 
 
-# Reference SQL over views air_vertices and air_edges: both results as saved lines.
+# Both results as saved lines in SQL over views air_vertices and air_edges, for tests.
 RESULT_TEXT_LINES_SQL = """
 WITH b1 AS (
   SELECT a.code AS airport, a.code || '-' || b.code AS route

@@ -1,4 +1,4 @@
-"""Every staged-graph query against its reference SQL on DuckDB, on clean and on odd tables."""
+"""Every staged-graph query against the same result written in SQL and run on DuckDB, on clean and on odd tables."""
 
 import pytest
 
@@ -43,7 +43,7 @@ WRITING = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(WRITING))
-def test_writing_queries_match_reference_sql(spark, folder, name, scratch):
+def test_writing_queries_match_their_sql(spark, folder, name, scratch):
     base = data_dir(folder)
     got = bag(getattr(jobs, name)(spark, base, scratch).collect())
     assert got == duck(base, WRITING[name])
@@ -51,7 +51,7 @@ def test_writing_queries_match_reference_sql(spark, folder, name, scratch):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_its_sql(spark, folder, name):
     base = data_dir(folder)
     got = bag(getattr(jobs, name)(spark, base).collect())
     assert got == duck(base, CASES[name])
