@@ -292,3 +292,31 @@ def graphml_snapshot_by_path(spark: SparkSession, base_dir: str, out_dir: str |
         f"{folder}/checkpoint",
     )
     return snap.summary()
+
+
+def _read_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    out = None
+    for result, folder in folders.items():
+        df = spark.read.text(folder).select(F.lit(result).alias("result"), F.col("value").alias("line"))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def text_sink_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save both results of the staged graph as text lines, then read the folders back: ``result, line``."""
+    folder = out_dir or scratch_folder(spark, "text-roundtrip")
+    result_text_lines(spark, base_dir, folder)
+    return _read_lines(spark, {"b1": f"{folder}/b1", "b2": f"{folder}/b2"})
+
+
+def batch_job_roundtrip(
+    spark: SparkSession, base_dir: str, out_base: str | None = None, now: _dt.datetime | None = None
+) -> DataFrame:
+    """Run the whole report job over the deliveries, then read the stamped folders back: ``result, line``."""
+    from propgraph.functions.text import run_stamp
+
+    when = run_time(now)
+    base = out_base or scratch_folder(spark, "report-roundtrip")
+    route_report_job(spark, base_dir, base, when)
+    stamp = run_stamp(when)
+    return _read_lines(spark, {"b1": f"{base}/{stamp}-b1", "b2": f"{base}/{stamp}-b2"})
