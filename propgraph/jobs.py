@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propgraph.functions.text import run_stamp
 from propgraph.operators.graph import PropertyGraph
 from propgraph.operators.projection import (
     edge_label_projection as _edge_label_projection,
@@ -24,10 +25,14 @@ from propgraph.operators.projection import (
 from propgraph.plans import elevations as _elev
 from propgraph.plans import routes as _routes
 from propgraph.plans import structure as _structure
+from propgraph.plans.ingest import doc_elevations, doc_routes, ingest, report_job, scan_folder
 from propgraph.session import scratch_folder
 from propgraph.sinks import staging as _staging
 from propgraph.sinks import text as _text
+from propgraph.sinks.snapshot import PathSnapshot
+from propgraph.sources.graphml import GraphMLScan
 from propgraph.sources.staged import read_staged_graph
+from propgraph.streaming.deliveries import StreamIngest, StreamReport, delivery_stream, run_batches
 
 
 def _staged(spark: SparkSession, base_dir: str) -> PropertyGraph:
@@ -194,8 +199,6 @@ def run_time(now: _dt.datetime | None = None) -> _dt.datetime:
 
 # ------------------------------------------------------------------ GraphML
 def _scan(spark: SparkSession, base_dir: str, upto: str = "full"):
-    from propgraph.plans.ingest import scan_folder
-
     return scan_folder(spark, base_dir, upto=upto)
 
 
@@ -231,22 +234,16 @@ def graphml_large_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graphml_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every delivery into typed tables, setting rejected ones aside; the per-document status."""
-    from propgraph.plans.ingest import ingest
-
     return ingest(_scan(spark, base_dir), out_dir or scratch_folder(spark, "graphml-ingest"))
 
 
 def doc_routes_up_to_one_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """The route question within each valid delivery."""
-    from propgraph.plans.ingest import doc_routes
-
     return doc_routes(_scan(spark, base_dir))
 
 
 def doc_elevations_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The elevation question within each valid delivery, lists flattened to comma-joined text."""
-    from propgraph.plans.ingest import doc_elevations
-
     e = doc_elevations(_scan(spark, base_dir))
     return e.withColumn("Airport elevations", F.array_join("Airport elevations", ","))
 
@@ -255,15 +252,11 @@ def route_report_job(
     spark: SparkSession, base_dir: str, out_base: str | None = None, now: _dt.datetime | None = None
 ) -> DataFrame:
     """The whole batch report over the deliveries: the saved lines of both questions."""
-    from propgraph.plans.ingest import report_job
-
     return report_job(_scan(spark, base_dir), out_base or scratch_folder(spark, "route-report"), now)
 
 
 def graphml_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the deliveries as a stream until all have been read; the per-document status."""
-    from propgraph.streaming.deliveries import StreamIngest, delivery_stream
-
     job = StreamIngest(spark, out_dir or scratch_folder(spark, "graphml-stream"))
     job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
     return job.status()
@@ -271,8 +264,6 @@ def graphml_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def route_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report job run as a stream until all deliveries have been read; the saved lines."""
-    from propgraph.streaming.deliveries import StreamReport, delivery_stream
-
     job = StreamReport(spark, out_dir or scratch_folder(spark, "route-stream"))
     job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
     return job.lines()
@@ -280,10 +271,6 @@ def route_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def graphml_snapshot_by_path(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep typed tables current per landing path as deliveries stream in; the current delivery per path."""
-    from propgraph.sinks.snapshot import PathSnapshot
-    from propgraph.sources.graphml import GraphMLScan
-    from propgraph.streaming.deliveries import delivery_stream, run_batches
-
     snap = PathSnapshot(spark, out_dir or scratch_folder(spark, "path-snapshot"))
     folder = snap.folder
     run_batches(
@@ -313,8 +300,6 @@ def batch_job_roundtrip(
     spark: SparkSession, base_dir: str, out_base: str | None = None, now: _dt.datetime | None = None
 ) -> DataFrame:
     """Run the whole report job over the deliveries, then read the stamped folders back: ``result, line``."""
-    from propgraph.functions.text import run_stamp
-
     when = run_time(now)
     base = out_base or scratch_folder(spark, "report-roundtrip")
     route_report_job(spark, base_dir, base, when)
