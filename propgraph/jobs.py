@@ -26,7 +26,7 @@ from propgraph.plans import elevations as _elev
 from propgraph.plans import routes as _routes
 from propgraph.plans import structure as _structure
 from propgraph.plans.ingest import doc_elevations, doc_routes, ingest, report_job, scan_folder
-from propgraph.session import scratch_folder
+from propgraph.session import cut_lineage, scratch_folder
 from propgraph.sinks import staging as _staging
 from propgraph.sinks import text as _text
 from propgraph.sinks.snapshot import PathSnapshot
@@ -175,7 +175,7 @@ def result_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print the console preview of both results and return the elevation preview as rows."""
     g = _staged(spark, base_dir)
     routes = _routes.routes_to(g)
-    elevations = _elev.elevations_by_country(g)
+    elevations = cut_lineage(_elev.elevations_by_country(g))
     routes.show(20, truncate=20)
     elevations.show(20, truncate=20)
     return _elev.result_preview(elevations)
@@ -184,8 +184,8 @@ def result_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 def result_text_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both results rendered as saved text lines, each written to its own folder."""
     g = _staged(spark, base_dir)
-    b1 = _text.route_lines(_routes.routes_to(g)).select(F.lit("b1").alias("result"), "line")
-    b2 = _text.elevation_lines(_elev.elevations_by_country(g)).select(F.lit("b2").alias("result"), "line")
+    b1 = cut_lineage(_text.route_lines(_routes.routes_to(g)).select(F.lit("b1").alias("result"), "line"))
+    b2 = cut_lineage(_text.elevation_lines(_elev.elevations_by_country(g)).select(F.lit("b2").alias("result"), "line"))
     folder = out_dir or scratch_folder(spark, "result-lines")
     _text.write_lines(b1, f"{folder}/b1")
     _text.write_lines(b2, f"{folder}/b2")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.functions.text import run_stamp
+from propgraph.session import cut_lineage
 from propgraph.operators.graph import PropertyGraph
 from propgraph.plans.elevations import elevations_by_country
 from propgraph.plans.routes import routes_to
@@ -92,8 +93,9 @@ def report_job(
     """
     stamp = run_stamp(now)
     scan.materialize()
-    routes = doc_routes(scan)
-    elevations = doc_elevations(scan)
+    # Both results are stored once; the preview, the saved lines and the returned rows read them.
+    routes = cut_lineage(doc_routes(scan))
+    elevations = cut_lineage(doc_elevations(scan))
     if preview:
         routes.show(20, truncate=20)
         elevations.show(20, truncate=20)

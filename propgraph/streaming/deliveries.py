@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.plans.ingest import ingest_status, rejections, report_lines
+from propgraph.session import cut_lineage
 from propgraph.sources.graphml import PIECE_CHARS, GraphMLScan
 from propgraph.streaming.batch_sink import BatchSink
 
@@ -94,7 +95,7 @@ class StreamReport:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch, then append its lines and its rejections."""
         scan = GraphMLScan(batch, self.piece_chars).materialize()
-        lines = report_lines(scan)
+        lines = cut_lineage(report_lines(scan))
         self.sink.write(
             batch_id,
             {"lines": lines, "rejected": rejections(scan)},
