@@ -17,7 +17,8 @@ files are not parsed in one piece:
    markup is not an element.
 4. **Resolve keys.** Property names come from the file's ``<key>``
    declarations, never from key ids. The per-document key map is joined to
-   the elements on the document and a salt, so one huge file's elements are
+   the elements on the document and a salt; a file gets one copy of its map
+   per few pieces, so a small file costs one row and a huge file's elements
    spread over many tasks.
 
 A document is *well formed* when every block parses, it has exactly one
@@ -40,8 +41,10 @@ from propgraph.session import cut_lineage
 
 # Default piece size, in characters.
 PIECE_CHARS = 1 << 20
-# Number of copies of each key map, and of partitions a huge file's elements spread over.
-KEY_SALT = 16
+# A file's key map is copied once per this many pieces, so its elements spread over that many tasks.
+PIECES_PER_KEY_COPY = 8
+# Most copies of one file's key map.
+KEY_SALT = 1024
 
 _OUT, _COMMENT, _CDATA = 0, 1, 2
 # A whole comment or CDATA section; the first one to start wins.
@@ -177,11 +180,11 @@ def piece_transitions(pieces: DataFrame) -> DataFrame:
 def piece_states(transitions: DataFrame) -> DataFrame:
     """Compose the transitions of each document in order.
 
-    Returns ``doc_id, piece, start, grp, merge, final, last_grp``: the piece's
-    true start state, the block it belongs to (the last piece at or before it
-    that starts outside), whether its block has more than one piece, the
-    document's end state and its last block. Only the small transition
-    records are grouped per document.
+    Returns ``doc_id, piece, start, grp, merge, final, last_grp, n_pieces``:
+    the piece's true start state, the block it belongs to (the last piece at or
+    before it that starts outside), whether its block has more than one piece,
+    the document's end state, its last block and its number of pieces. Only
+    the small transition records are grouped per document.
     """
     per_doc = transitions.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("piece", "e0", "e1", "e2"))).alias("tr")
@@ -215,7 +218,11 @@ def piece_states(transitions: DataFrame) -> DataFrame:
         ),
     )
     recs = folded.select(
-        "doc_id", F.col("acc.s").alias("final"), F.col("acc.g").alias("last_grp"), F.explode(flagged).alias("r")
+        "doc_id",
+        F.col("acc.s").alias("final"),
+        F.col("acc.g").alias("last_grp"),
+        F.size("acc.out").alias("n_pieces"),
+        F.explode(flagged).alias("r"),
     )
     return recs.select(
         "doc_id",
@@ -225,6 +232,7 @@ def piece_states(transitions: DataFrame) -> DataFrame:
         F.col("r.merge").alias("merge"),
         "final",
         "last_grp",
+        "n_pieces",
     )
 
 
@@ -238,7 +246,7 @@ def blocks(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     states = piece_states(piece_transitions(pieces))
     joined = pieces.join(states, ["doc_id", "piece"], "inner")
     single = joined.where(~F.col("merge")).select(
-        "doc_id", F.col("piece").alias("block"), "text", "final", "last_grp"
+        "doc_id", F.col("piece").alias("block"), "text", "final", "last_grp", "n_pieces"
     )
     merged = (
         joined.where(F.col("merge"))
@@ -249,6 +257,7 @@ def blocks(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
             ).alias("text"),
             F.first("final").alias("final"),
             F.first("last_grp").alias("last_grp"),
+            F.first("n_pieces").alias("n_pieces"),
         )
     )
     out = single.unionByName(merged)
@@ -276,6 +285,7 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
         "block",
         "last",
         "final",
+        "n_pieces",
         F.from_xml(wrapped, _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
         count(r"^<graphml\b").alias("n_graphml_open"),
         count(r"^</graphml\b").alias("n_graphml_close"),
@@ -318,6 +328,11 @@ class GraphMLScan:
         self.piece_chars = piece_chars
         self.key_salt = key_salt
 
+    def _copies(self) -> Column:
+        """Key map copies for a document of ``n_pieces`` pieces: one per few pieces, at least one."""
+        n = F.ceil(F.col("n_pieces") / F.lit(PIECES_PER_KEY_COPY))
+        return F.least(F.lit(self.key_salt), F.greatest(F.lit(1), n)).cast("int")
+
     # ------------------------------------------------------------ documents
     @cached_property
     def parsed(self) -> DataFrame:
@@ -371,12 +386,15 @@ class GraphMLScan:
 
     @cached_property
     def _key_maps(self) -> DataFrame:
-        """One key map per document and salt value."""
+        """Each document's key map, copied once per salt value of the document."""
         first = self.keys.where(F.col("key_id").isNotNull()).groupBy("doc_id", "key_id").agg(
             F.min(F.struct("attr_name", "attr_type")).alias("d")
         )
         maps = first.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("key_id", "d"))).alias("km"))
-        return maps.select("doc_id", "km", F.explode(F.sequence(F.lit(0), F.lit(self.key_salt - 1))).alias("salt"))
+        copies = self._good_blocks.groupBy("doc_id").agg(F.first(self._copies()).alias("copies"))
+        return maps.join(copies, "doc_id").select(
+            "doc_id", "km", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
+        )
 
     # ------------------------------------------------------------- elements
     @cached_property
@@ -387,18 +405,18 @@ class GraphMLScan:
         ``props`` is ``array<struct<name, type, value>>`` in file order.
         """
         b = self._good_blocks
-        nodes = b.select("doc_id", "block", F.posexplode("x.node").alias("ord", "n")).select(
-            "doc_id", "block", "ord", F.lit("node").alias("element"), F.col("n._id").alias("ref"),
+        nodes = b.select("doc_id", "block", "n_pieces", F.posexplode("x.node").alias("ord", "n")).select(
+            "doc_id", "block", "n_pieces", "ord", F.lit("node").alias("element"), F.col("n._id").alias("ref"),
             F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
             F.col("n.data").alias("data"),
         )
-        edges = b.select("doc_id", "block", F.posexplode("x.edge").alias("ord", "n")).select(
-            "doc_id", "block", "ord", F.lit("edge").alias("element"), F.col("n._id").alias("ref"),
+        edges = b.select("doc_id", "block", "n_pieces", F.posexplode("x.edge").alias("ord", "n")).select(
+            "doc_id", "block", "n_pieces", "ord", F.lit("edge").alias("element"), F.col("n._id").alias("ref"),
             F.col("n._source").alias("source"), F.col("n._target").alias("target"),
             F.col("n.data").alias("data"),
         )
         els = nodes.unionByName(edges).withColumn(
-            "salt", F.pmod(F.xxhash64("block", "ord", "element"), F.lit(self.key_salt)).cast("int")
+            "salt", F.pmod(F.xxhash64("block", "ord", "element"), self._copies()).cast("int")
         )
         # Documents without any key declaration still need their elements.
         joined = els.join(self._key_maps, ["doc_id", "salt"], "left")
