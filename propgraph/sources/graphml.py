@@ -133,7 +133,11 @@ def split_pieces(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
         lambda x: x.isNotNull() & (x > 0) & (x < F.col("len")),
     )
     d = d.select("doc_id", "bin", F.concat(F.array(F.lit(0)), cuts, F.array(F.col("len"))).alias("bounds"))
-    d = d.select("doc_id", "bin", F.array_sort(F.array_distinct("bounds")).alias("bounds"))
+    # An empty body keeps the bounds [0, 0], so it still makes one (empty) piece.
+    d = d.select(
+        "doc_id", "bin", F.concat(F.array_sort(F.array_distinct("bounds")), F.array(F.lit(0))).alias("bounds")
+    )
+    d = d.select("doc_id", "bin", F.slice("bounds", 1, F.greatest(F.size("bounds") - 1, F.lit(2))).alias("bounds"))
     b = F.col("bounds")
     pieces = F.transform(
         F.sequence(F.lit(0), F.size(b) - 2),

@@ -163,3 +163,11 @@ def test_ingest_status_counts_rows(spark, made_up, scratch):
     written = spark.read.parquet(f"{scratch}/vertices")
     assert written.where("doc_id = 1").count() == 5
     assert spark.read.parquet(f"{scratch}/rejected").where("doc_id = 3").count() == 1
+
+
+def test_empty_and_blank_bodies_are_malformed(spark):
+    # Made-up deliveries: an empty file, a blank file and a bare root element.
+    rows = [(1, ""), (2, "   \n"), (3, "<graphml/>"), (4, DOCS[1])]
+    df = spark.createDataFrame(rows, "doc_id bigint, body string")
+    v = bag(GraphMLScan(df, 64).violations.collect())
+    assert v == bag([(1, "malformed", None), (2, "malformed", None), (3, "malformed", None)])
