@@ -214,3 +214,20 @@ def test_walk_counts_and_fewest_stops_equal_brute_force(spark, edges):
                                for r in routes.route_walks_k_stops(g, 3).collect()})
     assert got == brute_walks(vertices, edges, 3)
     assert {tuple(r) for r in routes.fewest_stops(g).collect()} == brute_fewest(vertices, edges)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4), st.sampled_from(["route", "x"]), st.just(None)),
+                max_size=12))
+def test_cycles_and_self_loops_in_patterns(spark, edges):
+    vertices = [airport(i, f"C{i}", 1, 1) for i in range(5)]
+    g = graph(spark, vertices, edges)
+    tri = g.match([("a", "e", "b"), ("b", "f", "c"), ("c", "h", "a")], where={"e": "label = 'route'"})
+    got = bag(tri.select("a.id", "b.id", "c.id", "e.label", "f.label", "h.label").collect())
+    exp = collections.Counter()
+    for (a, b, l1, _), (b2, c, l2, _), (c2, a2, l3, _) in itertools.product(edges, edges, edges):
+        if b == b2 and c == c2 and a == a2 and l1 == "route":
+            exp[(a, b, c, l1, l2, l3)] += 1
+    assert got == exp
+    loops = bag(g.match([("a", "e", "a")]).select("a.id", "e.label").collect())
+    assert loops == collections.Counter((s, lab) for s, d, lab, _ in edges if s == d)
