@@ -209,7 +209,7 @@ def graphml_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graphml_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every node and edge of each well-formed delivery, with properties resolved to names."""
-    return _scan(spark, base_dir, "elements").element_maps.drop("plist")
+    return _scan(spark, base_dir, "elements").element_maps.drop("plist", "salt")
 
 
 def graphml_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -373,7 +373,20 @@ class GraphMLScan:
 
     @cached_property
     def _good_blocks(self) -> DataFrame:
-        return self.parsed.join(self.well_formed, "doc_id", "left_semi")
+        """Parsed blocks of well-formed documents, kept by a join on (document, salt)."""
+        p = self.parsed.withColumn("salt", F.pmod(F.col("block"), self._copies()).cast("int"))
+        return p.join(self._salted(self.well_formed), ["doc_id", "salt"], "left_semi").drop("salt")
+
+    @cached_property
+    def _doc_copies(self) -> DataFrame:
+        """Per document: how many salt values its rows spread over."""
+        return self.parsed.groupBy("doc_id").agg(F.first(self._copies()).alias("copies"))
+
+    def _salted(self, doc_ids: DataFrame) -> DataFrame:
+        """Document ids copied once per salt value of the document, for joins that keep large files spread."""
+        return doc_ids.join(self._doc_copies, "doc_id").select(
+            "doc_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
+        )
 
     # ----------------------------------------------------------------- keys
     @cached_property
@@ -395,8 +408,7 @@ class GraphMLScan:
             F.min(F.struct("attr_name", "attr_type")).alias("d")
         )
         maps = first.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("key_id", "d"))).alias("km"))
-        copies = self._good_blocks.groupBy("doc_id").agg(F.first(self._copies()).alias("copies"))
-        return maps.join(copies, "doc_id").select(
+        return maps.join(self._doc_copies, "doc_id").select(
             "doc_id", "km", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
         )
 
@@ -433,14 +445,16 @@ class GraphMLScan:
                 F.coalesce(d["_VALUE"], F.lit("")).alias("value"),
             ),
         )
-        return joined.select("doc_id", "element", "ref", "source", "target", props.alias("props"))
+        return joined.select("doc_id", "salt", "element", "ref", "source", "target", props.alias("props"))
 
     @cached_property
     def element_maps(self) -> DataFrame:
         """``elements`` with ``props`` as a map, keeping the last value of a repeated property."""
         e = self.elements
         pm = F.map_from_entries(F.transform(_dedupe_last(F.col("props")), lambda p: F.struct(p["name"], p["value"])))
-        return e.select("doc_id", "element", "ref", "source", "target", pm.alias("props"), F.col("props").alias("plist"))
+        return e.select(
+            "doc_id", "salt", "element", "ref", "source", "target", pm.alias("props"), F.col("props").alias("plist")
+        )
 
     # ----------------------------------------------------------- violations
     @cached_property
@@ -515,7 +529,9 @@ class GraphMLScan:
 
     # -------------------------------------------------------- typed tables
     def _typed_vertices(self, docs: DataFrame) -> DataFrame:
-        e = self.element_maps.where(F.col("element") == F.lit("node")).join(docs, "doc_id", "left_semi")
+        e = self.element_maps.where(F.col("element") == F.lit("node")).join(
+            self._salted(docs), ["doc_id", "salt"], "left_semi"
+        )
         p = F.col("props")
         airport = p["type"] == F.lit("airport")
         cols = [F.col("doc_id"), F.col("ref").try_cast("bigint").alias("id")]
@@ -530,7 +546,9 @@ class GraphMLScan:
         return e.where(p["type"].isin(*KINDS)).select(*cols)
 
     def _typed_edges(self, docs: DataFrame) -> DataFrame:
-        e = self.element_maps.where(F.col("element") == F.lit("edge")).join(docs, "doc_id", "left_semi")
+        e = self.element_maps.where(F.col("element") == F.lit("edge")).join(
+            self._salted(docs), ["doc_id", "salt"], "left_semi"
+        )
         p = F.col("props")
         label = F.coalesce(p["labelE"], F.lit("edge"))
         return e.select(
