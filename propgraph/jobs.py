@@ -25,7 +25,7 @@ from propgraph.operators.projection import (
 from propgraph.plans import elevations as _elev
 from propgraph.plans import routes as _routes
 from propgraph.plans import structure as _structure
-from propgraph.plans.ingest import doc_elevations, doc_routes, ingest, report_job, scan_folder
+from propgraph.plans.ingest import doc_elevations, doc_routes, ingest, rejections, report_job, scan_folder
 from propgraph.session import cut_lineage, scratch_folder
 from propgraph.sinks import staging as _staging
 from propgraph.sinks import text as _text
@@ -217,6 +217,16 @@ def graphml_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scan(spark, base_dir, "elements").violations
 
 
+def graphml_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected deliveries with their landing path, arrival time and every violation.
+
+    These are the rows the load and report jobs set aside: one per break of
+    the loader's rules, so an operator can see where a file came from and
+    everything wrong with it before it is delivered again.
+    """
+    return rejections(_scan(spark, base_dir, "elements"))
+
+
 def graphml_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed vertex table of every valid delivery."""
     return _scan(spark, base_dir).vertices

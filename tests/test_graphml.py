@@ -9,6 +9,7 @@ import pytest
 import graphml_brute as brute
 from conftest import data_dir
 from helpers import bag
+from propgraph import jobs
 from propgraph.plans import ingest
 from propgraph.sources.graphml import GraphMLScan
 
@@ -171,3 +172,17 @@ def test_empty_and_blank_bodies_are_malformed(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, body string")
     v = bag(GraphMLScan(df, 64).violations.collect())
     assert v == bag([(1, "malformed", None), (2, "malformed", None), (3, "malformed", None)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejections_carry_path_and_arrival_of_every_violation(spark, folder):
+    base = data_dir(folder)
+    rows = duckdb.connect().execute(f"select doc_id, path, arrived_at, body from '{base}/gml_docs.parquet'").fetchall()
+    exp = []
+    for d, path, arrived, body in rows:
+        # Spark returns timestamps naive, in the session's UTC zone.
+        arrived = arrived.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        exp += [(d, path, arrived, rule, ref) for _, rule, ref in brute.read(d, body)["violations"]]
+    got = [tuple(r) for r in jobs.graphml_rejections(spark, base).collect()]
+    assert bag(got) == bag(exp)
+    assert {r[0] for r in got} == {d for d, _, _, b in rows if brute.read(d, b)["violations"]}
