@@ -279,16 +279,39 @@ def route_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return job.lines()
 
 
-def graphml_snapshot_by_path(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep typed tables current per landing path as deliveries stream in; the current delivery per path."""
+def _path_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None) -> PathSnapshot:
+    """Stream the deliveries into a per-path snapshot until all have been read."""
     snap = PathSnapshot(spark, out_dir or scratch_folder(spark, "path-snapshot"))
-    folder = snap.folder
     run_batches(
         delivery_stream(spark, base_dir, "gml_docs.parquet"),
         lambda batch, batch_id: snap.apply(GraphMLScan(batch).materialize()),
-        f"{folder}/checkpoint",
+        f"{snap.folder}/checkpoint",
     )
-    return snap.summary()
+    return snap
+
+
+def graphml_snapshot_by_path(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep typed tables current per landing path as deliveries stream in; the current delivery per path."""
+    return _path_snapshot(spark, base_dir, out_dir).summary()
+
+
+def route_walks_by_path(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_stops: int = 3
+) -> DataFrame:
+    """Route walk counts into SEA within each landing path's current graph.
+
+    The deliveries stream into the per-path snapshot; its vertex and edge
+    tables, keyed by path, then form one graph per path, and for each path,
+    south-west origin and stop count up to ``max_stops`` the walks that reach
+    SEA are counted. A path whose later delivery replaced an earlier one is
+    counted over the later graph only. Columns: ``path, origin_id,
+    origin_code, stops, walks``.
+    """
+    snap = _path_snapshot(spark, base_dir, out_dir)
+    # The walk steps read both tables several times; store them once instead of
+    # resolving the latest version of every bucket again for each read.
+    graph = PropertyGraph(cut_lineage(snap.table("vertices")), cut_lineage(snap.table("edges")), scope=["path"])
+    return _routes.route_walks_k_stops(graph, max_stops)
 
 
 def _read_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
