@@ -2,11 +2,15 @@
 
 Rows are grouped into hash buckets of ``path``. Applying a batch of
 deliveries rewrites only the buckets whose current delivery changed, as a
-new version folder ``<table>/version=<n>/bucket=<b>``; a reader takes, for
-each bucket, its latest version. Nothing is overwritten or deleted: an
-upsert commits when its delivery counts, written last, land, so a failed
-upsert leaves the previous snapshot intact. Files of old versions can be
-removed by a later clean-up.
+new version folder ``<table>/version=<n>/bucket=<b>``, and records the
+changed buckets of the version in a small ``manifest`` table. A reader takes,
+for each bucket, its latest committed version from the manifest (at most one
+row per bucket) and reads only those folders, by partition pruning, so reads
+do not grow with the number of versions; a bucket rewritten with no rows of a
+table is empty in it. Nothing is overwritten or deleted: an upsert commits
+when its delivery counts, written last, land, so a failed upsert leaves the
+previous snapshot intact. Files of old versions can be removed by a later
+clean-up.
 
 Tables: ``current`` (path, doc_id, arrived_at), ``vertices`` and ``edges``
 (typed rows keyed by path) and ``deliveries`` (per path and version, the
@@ -51,18 +55,34 @@ class PathSnapshot:
         top = None if df is None else df.agg(F.max("version")).first()[0]
         return -1 if top is None else int(top)
 
+    def _current_versions(self) -> dict[int, int]:
+        """For each bucket ever changed, its latest committed version; at most ``buckets`` entries."""
+        manifest = self._raw("manifest")
+        if manifest is None:
+            return {}
+        rows = (
+            manifest.where(F.col("version") <= F.lit(self._committed()))
+            .groupBy("bucket")
+            .agg(F.max("version").alias("version"))
+            .collect()
+        )
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
     def _latest(self, name: str) -> DataFrame | None:
+        versions = self._current_versions()
+        if not versions:
+            return None
         df = self._raw(name)
         if df is None:
             return None
-        df = df.where(F.col("version") <= F.lit(self._committed()))
-        latest = df.groupBy("bucket").agg(F.max("version").alias("version"))
-        return df.join(latest, ["bucket", "version"], "left_semi")
+        pairs = F.create_map(*[F.lit(x) for b, v in sorted(versions.items()) for x in (b, v)])
+        # Only partition columns are named, so the scan reads just the current folders.
+        return df.where(F.col("version") == F.try_element_at(pairs, F.col("bucket")))
 
     def _next_version(self) -> int:
         """One more than any version written, finished or not, so a failed upsert is never mixed in."""
         tops = []
-        for name in (*_TABLES, "deliveries"):
+        for name in (*_TABLES, "manifest", "deliveries"):
             df = self._raw(name)
             if df is not None:
                 tops.append(df.agg(F.max("version")).first()[0])
@@ -107,6 +127,9 @@ class PathSnapshot:
             new.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
                 "version", "bucket"
             ).parquet(self._path(name))
+        changed.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
+            self._path("manifest")
+        )
         counts = docs.groupBy("path").agg(F.count(F.lit(1)).alias("deliveries"))
         counts.withColumn("version", F.lit(version)).withColumn("bucket", self._bucket()).write.mode(
             "append"
