@@ -68,8 +68,8 @@ class PathSnapshot:
         )
         return {int(r["bucket"]): int(r["version"]) for r in rows}
 
-    def _latest(self, name: str) -> DataFrame | None:
-        versions = self._current_versions()
+    def _latest(self, name: str, versions: dict[int, int] | None = None) -> DataFrame | None:
+        versions = self._current_versions() if versions is None else versions
         if not versions:
             return None
         df = self._raw(name)
@@ -99,7 +99,9 @@ class PathSnapshot:
             .agg(F.max(F.struct("arrived_at", "doc_id")).alias("w"))
             .select("path", F.col("w.doc_id").alias("doc_id"), F.col("w.arrived_at").alias("arrived_at"))
         )
-        current = self._latest("current")
+        # The committed versions are resolved once; this upsert reads every table at them.
+        versions = self._current_versions()
+        current = self._latest("current", versions)
         if current is None:
             winners = best
         else:
@@ -116,7 +118,7 @@ class PathSnapshot:
         }
         for name in _TABLES:
             new = fresh[name].select(*[c for c in fresh[name].columns if c != "version"])
-            old = self._latest(name)
+            old = self._latest(name, versions)
             if old is not None:
                 kept = (
                     old.join(changed, "bucket", "left_semi")
