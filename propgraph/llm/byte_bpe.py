@@ -99,7 +99,7 @@ class ByteBPE:
         self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", token=pa.array(list(self.ranks.values()), pa.int32()), bytes=pa.array(list(self.ranks), pa.binary()))
         self.single = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        self.words: dict[bytes, np.ndarray] = {}
+        self.words: dict[bytes, bytes] = {}
         self.encoded = CodeCache(self._encode_stretches, pa.binary())
         self.decoded = CodeCache(self._decode_stretches, pa.binary(), np.uint8)
 
@@ -122,28 +122,29 @@ class ByteBPE:
             self.database.register("symbols", pa.table({"word": word, "pos": pos, "stop": pos + 1, "token": self.single[np.frombuffer(b"".join(some), np.uint8)]}))
             tokens, at = self._lists(query)
             flat = tokens.to_numpy().astype(np.uint32)
-            self.words.update((w, flat[a:b]) for w, a, b in zip(some, at[:-1], at[1:], strict=True))
+            self.words.update((w, flat[a:b].tobytes()) for w, a, b in zip(some, at[:-1], at[1:], strict=True))
 
-    def _encode_stretches(self, stretches: pa.Array) -> list[np.ndarray]:
+    def _encode_stretches(self, stretches: pa.Array) -> list[bytes]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         split = [[w.encode() for w in self.pattern.findall(s.decode())] for s in stretches.to_pylist()]
         new = {w for words in split for w in words if w not in self.words}
-        self.words.update((w, np.array([self.ranks[w]], np.uint32)) for w in new if w in self.ranks)
+        self.words.update((w, self.ranks[w].to_bytes(4, "little")) for w in new if w in self.ranks)
         self._learn([w for w in new if w not in self.ranks and len(w) < LONG_WORD], CONTRACT_SQL)
         self._learn([w for w in new if w not in self.ranks and len(w) >= LONG_WORD], CONTRACT_LONG_SQL)
-        return [self.words[words[0]] if len(words) == 1 else np.concatenate([np.zeros(0, np.uint32), *(self.words[w] for w in words)]) for words in split]
+        return [b"".join([self.words[w] for w in words]) for words in split]
 
-    def _decode_stretches(self, stretches: pa.Array) -> list[np.ndarray]:
+    def _decode_stretches(self, stretches: pa.Array) -> list[bytes]:
         """The bytes of stretches of ids, each given as unsigned 32-bit integers."""
         ids = [np.frombuffer(s, np.uint32) for s in stretches.to_pylist()]
         row = np.repeat(np.arange(len(ids), dtype=np.int32), [len(i) for i in ids])
         token = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
         self.database.register("ids", pa.table({"row": row, "pos": np.arange(len(row), dtype=np.int32), "token": token}))
         pieces, at = self._lists(DECODE_SQL)
-        ends = np.concatenate(([0], np.cumsum(pc.binary_length(pieces).to_numpy())))[at]
-        found = iter(np.split(np.frombuffer(b"".join(pieces.to_pylist()), np.uint8), ends[1:-1]))
-        return [next(found) if len(i) else np.zeros(0, np.uint8) for i in ids]
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(pieces).to_numpy())))[at].tolist()
+        data = b"".join(pieces.to_pylist())
+        found = iter(data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
+        return [next(found) if len(i) else b"" for i in ids]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the texts, where each stretch of them begins, and the first stretch of each text; both with the end."""

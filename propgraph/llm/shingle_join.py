@@ -1,12 +1,13 @@
 """Set-similarity join of texts on word shingles, through parity sketches.
 
 The shingles of a text are dealt over segments by their hash, and each flips one
-bit of its segment. Two sketches then differ in at most as many bits as the
-sets have shingles that are not shared. A similarity threshold bounds that
-difference by ``d`` for texts of a size band; among ``d + 1 + s`` segments at
-least ``1 + s`` are therefore equal. Sketches are joined on equal segments, with
-the ``s`` lightest of each text left out: of the equal segments the heaviest
-always remains. No linked pair can be missed.
+bit of its segment, a bit-vector so wide that it is kept as the XOR of its set
+bits' codes. Two sketches then differ in at most as many segments as the sets
+have shingles that are not shared. A similarity threshold bounds that difference
+by ``d`` for a text and all that it may be linked with; among ``d + 1 + s``
+segments at least ``1 + s`` are therefore equal. Sketches are joined on equal
+segments, with the ``s`` lightest of each text left out: of the equal segments
+the heaviest always remains. No linked pair can be missed.
 
 Joined texts form candidate groups. Inside a group, blocks of texts are compared
 in tasks: first by sizes and sketch distance, then on the exact sets. A pair
@@ -57,38 +58,50 @@ def size_bands(percent: int, largest: int = 1 << 31) -> list[Band]:
     return bands
 
 
-def segment_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
-    """Join keys of one set in one band: a hash of each of the heaviest ``difference + 1`` segments."""
+def segment_keys(shingles: np.ndarray, band: Band, percent: int) -> np.ndarray:
+    """Join keys of one sorted set in one band: a hash of each segment that could be the only one shared."""
     count = band.difference + 2 + band.difference // 8
-    segment = ((shingles >> _U(32)) * _U(count)) >> _U(32)
-    bits = np.bincount((segment * _U(64) + (shingles & _U(63))).astype(np.int64), minlength=count * 64) & 1
-    words = np.packbits(bits.astype(np.uint8), bitorder="little").view(_U)
-    heaviest = np.argsort(np.bitwise_count(words), kind="stable")[-(band.difference + 1) :]
-    return mix(words[heaviest] ^ mix(heaviest.astype(_U) + _U(band.number << 40)))
-
-
-_SKETCHED = "id long, n_shingles long, fingerprint binary, keys array<long>"
+    segment = (((shingles >> _U(32)) * _U(count)) >> _U(32)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+    value, weight = np.zeros(count, _U), np.bincount(segment, minlength=count)
+    value[segment[first]] = np.bitwise_xor.reduceat(mix(shingles), first)
+    partner = min(band.high - 1, len(shingles) * 100 // percent)
+    difference = (len(shingles) + partner) * (100 - percent) // (100 + percent)
+    heaviest = np.argsort(weight, kind="stable")[-(difference + 1) :]
+    return mix(value[heaviest] ^ mix(heaviest.astype(_U) + _U(band.number << 40)))
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The number of shingles of each text, and a fingerprint of their set."""
+    for batch in batches:
+        for first, texts in runs(batch.column("text")):
+            words = Words(texts, lower=True)
+            shingles = words.shingles(size)
+            counts, prints = [], []
+            for i in range(len(texts)):
+                own = words.shingle_set(i, size, shingles)
+                counts.append(len(own))
+                prints.append(np.array([len(own), own.sum(dtype=_U), np.bitwise_xor.reduce(mix(own), initial=_U(0))], _U).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id")[first : first + len(texts)], pa.array(counts, pa.int64()), pa.array(prints, pa.binary())], ["id", "n_shingles", "fingerprint"]
+            )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The join keys of each text, from its own size band and the next if it may be linked there."""
     bands = size_bands(percent)
     lows = np.array([b.low for b in bands])
     for batch in batches:
         for first, texts in runs(batch.column("text")):
             words = Words(texts, lower=True)
             shingles = words.shingles(size)
-            counts, prints, keys = [], [], []
+            keys = []
             for i in range(len(texts)):
                 own = words.shingle_set(i, size, shingles)
-                counts.append(len(own))
-                prints.append(np.array([len(own), own.sum(dtype=_U), np.bitwise_xor.reduce(mix(own), initial=_U(0))], _U).tobytes())
                 k = int(np.searchsorted(lows, len(own), "right")) - 1
                 near = [b for b in bands[max(k, 0) : k + 2] if b.difference and len(own) >= b.visitors]
-                keys.append(np.concatenate([segment_keys(own, b) for b in near]).view(np.int64) if near and len(own) else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id")[first : first + len(texts)], pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), lists(keys, pa.int64())],
-                ["id", "n_shingles", "fingerprint", "keys"],
-            )
+                keys.append(np.concatenate([segment_keys(own, b, percent) for b in near]).view(np.int64) if near and len(own) else np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("id")[first : first + len(texts)], lists(keys, pa.int64())], ["id", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -99,8 +112,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             sets = [words.shingle_set(i, size, shingles) for i in range(len(texts))]
             own = batch.slice(first, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [own.column("id"), own.column("family"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["id", "family", "size", "shingles"],
+                [own.column("id"), own.column("family"), own.column("blocks"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "family", "blocks", "shingles"]
             )
 
 
@@ -155,6 +167,11 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links(rows)
 
 
+def _broadcast(ids: DataFrame) -> DataFrame:
+    """A stored list of documents, marked for broadcasting if it is short enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def shingle_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90) -> DataFrame:
     """The class of every text under links of at least ``percent`` Jaccard similarity.
 
@@ -167,25 +184,23 @@ def shingle_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = cut_lineage(texts.mapInArrow(lambda b: _sketch(b, shingle, percent), _SKETCHED))
-
-    # Equal sets are one node from here on, named by their smallest id.
-    nodes = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("id").alias("node"))
-    nodes = cut_lineage(nodes.where("node is not null"))
-    keys = (
-        sketched.where("size(keys) > 0")
-        .join(nodes.select(F.col("node").alias("id"), "fingerprint"), ["id", "fingerprint"], "left_semi")
-        .select("id", F.explode("keys").alias("key"))
-    )
+    sketched = cut_lineage(texts.mapInArrow(lambda b: _sketch(b, shingle), "id long, n_shingles long, fingerprint binary"))
+
+    # Equal sets are one node from here on, named by their smallest id; other texts take no part in the join.
+    nodes = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("id").alias("node")).where("node is not null")
+    placed = cut_lineage(sketched.join(nodes, "fingerprint", "left").select("id", "n_shingles", "node"))
+    copies = cut_lineage(placed.where("id is not null").groupBy("id").agg(F.max(F.col("id") == F.col("node")).alias("named")).where("not coalesce(named, false)").select("id"))
+    keys = texts.where("id is not null").mapInArrow(lambda b: _keys(b, shingle, percent), "id long, keys array<long>")
+    keys = keys.join(_broadcast(copies), "id", "left_anti").select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     candidates = keys.join(shared.select("key", "a"), "key").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    families = cut_lineage(connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family")))
+    families = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
-    few = families.count() <= BROADCAST_IDS
-    sets = texts.join(F.broadcast(families) if few else families, "id").mapInArrow(lambda b: _sets(b, shingle), "id long, family long, size long, shingles binary")
-    sizes = sketched.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    sizes = placed.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    families = cut_lineage(families.join(sizes, "family"))
+    sets = texts.join(_broadcast(families), "id").select("id", "text", "family", "blocks")
     tasks = (
-        sets.join(sizes, "family")
+        sets.mapInArrow(lambda b: _sets(b, shingle), "id long, family long, blocks long, shingles binary")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("family", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "id", "shingles", "block")
@@ -194,7 +209,6 @@ def shingle_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = tasks.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: _verify(b, percent), "a long, b long")
 
     # A repeated id ties the sets of its rows together.
-    placed = sketched.select("id", "n_shingles", "fingerprint").join(nodes, "fingerprint", "left")
     repeated = placed.where("id is not null").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
     tied = placed.join(repeated.select("id", "a"), "id").select("a", F.col("node").alias("b"))
     classes = connected_components(links.unionAll(tied))
@@ -209,5 +223,4 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     classes = shingle_classes(docs, id_col, text_col, shingle, percent)
     copies = cut_lineage(classes.where("id != component_id").select(F.col("id").alias("_copy_id")).distinct())
-    few = copies.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(copies) if few else copies, F.col(id_col) == F.col("_copy_id"), "left_anti")
+    return docs.join(_broadcast(copies), F.col(id_col) == F.col("_copy_id"), "left_anti")

@@ -2,7 +2,7 @@
 
 Tasks hand over Arrow string columns; the functions here find the words of
 all texts in a few array operations and give each word a 64-bit hash, so that
-no Python loop runs per word. Texts are handled in runs of a few megabytes to
+no Python loop runs per word. Texts are handled in runs of about a megabyte to
 keep memory flat; a longer text forms a run of its own and is never cut.
 """
 
@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15

@@ -23,9 +23,9 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 class CodeCache:
-    """Codes of byte strings, remembered from batch to batch."""
+    """Codes of words, remembered from batch to batch; ``encode`` gives each word's codes as bytes."""
 
-    def __init__(self, encode: Callable[[pa.Array], list[np.ndarray]], words: pa.DataType, codes: type = np.uint32):
+    def __init__(self, encode: Callable[[pa.Array], list[bytes]], words: pa.DataType, codes: type = np.uint32):
         self.encode, self.words, self.kind = encode, words, codes
         self._forget()
 
@@ -42,8 +42,9 @@ class CodeCache:
         if len(new):
             codes = self.encode(new)
             numbers[missing.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
-            self.start = np.concatenate((self.start, self.start[-1] + np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes)))))
-            self.codes = np.concatenate((self.codes, *codes))
+            sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // np.dtype(self.kind).itemsize
+            self.start = np.concatenate((self.start, self.start[-1] + np.cumsum(sizes)))
+            self.codes = np.concatenate((self.codes, np.frombuffer(b"".join(codes), self.kind)))
             self.known = pa.concat_arrays([self.known, new])
         return numbers
 
@@ -64,7 +65,7 @@ def _word_cache(tokenizer_json: str) -> CodeCache:
     vocabulary = tokenizer.get_vocab()
     last = np.zeros(max(vocabulary.values()) + 1, bool)
     last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    parts: dict[str, np.ndarray] = {"": np.zeros(0, np.uint32)}
+    parts: dict[str, bytes] = {"": b""}
 
     def whole(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -76,19 +77,16 @@ def _word_cache(tokenizer_json: str) -> CodeCache:
             ids = whole(" ".join(some))
             ends = np.flatnonzero(last[ids]) + 1
             codes = np.split(ids, ends[:-1]) if len(ends) == len(some) else map(whole, some)
-            parts.update(zip(some, codes, strict=True))
+            parts.update((word, own.tobytes()) for word, own in zip(some, codes, strict=True))
 
-    def encode(words: pa.Array) -> list[np.ndarray]:
+    def encode(words: pa.Array) -> list[bytes]:
         if len(parts) > REMEMBERED:
             parts.clear()
-            parts[""] = np.zeros(0, np.uint32)
+            parts[""] = b""
         texts = words.to_pylist()
         plain = [m.groups() if (m := _PLAIN.fullmatch(t.lower())) else None for t in texts]
         learn(list({p for pair in plain if pair for p in pair if p not in parts}))
-        return [
-            whole(text) if pair is None else parts[pair[0]] if not pair[1] else parts[pair[1]] if not pair[0] else np.concatenate((parts[pair[0]], parts[pair[1]]))
-            for text, pair in zip(texts, plain, strict=True)
-        ]
+        return [whole(text).tobytes() if pair is None else parts[pair[0]] + parts[pair[1]] for text, pair in zip(texts, plain, strict=True)]
 
     return CodeCache(encode, pa.string())
 

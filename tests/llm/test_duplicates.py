@@ -54,7 +54,7 @@ def test_linked_sets_share_a_segment():
             base = np.unique(draw.integers(0, 1 << 63, n, dtype=np.uint64))
             other = np.unique(np.concatenate((base[: -(-percent * n // 100)], draw.integers(0, 1 << 63, 0, dtype=np.uint64))))
             shared = [
-                np.intersect1d(segment_keys(base, b), segment_keys(other, b)).size
+                np.intersect1d(segment_keys(base, b, percent), segment_keys(other, b, percent)).size
                 for b in size_bands(percent)
                 if b.difference and b.low <= len(base) < b.high and len(other) >= b.visitors
             ]
