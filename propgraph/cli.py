@@ -1,4 +1,4 @@
-"""Command line for the report job: ``spark-submit -m propgraph.cli <input> <output base>``.
+"""Command line for the report job: ``spark-submit route_report.py <input> <output base>``.
 
 Reads every GraphML file under ``<input>``, validates each one, answers the
 route and elevation questions per file, prints a preview of both and saves

@@ -32,7 +32,7 @@ from propgraph.sinks import text as _text
 from propgraph.sinks.snapshot import PathSnapshot
 from propgraph.sources.graphml import GraphMLScan
 from propgraph.sources.staged import read_staged_graph
-from propgraph.streaming.deliveries import StreamIngest, StreamReport, delivery_stream, run_batches
+from propgraph.streaming.deliveries import StreamIngest, StreamReport, run_batches, table_stream
 
 
 def _staged(spark: SparkSession, base_dir: str) -> PropertyGraph:
@@ -268,14 +268,14 @@ def route_report_job(
 def graphml_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the deliveries as a stream until all have been read; the per-document status."""
     job = StreamIngest(spark, out_dir or scratch_folder(spark, "graphml-stream"))
-    job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
+    job.run(table_stream(spark, base_dir, "gml_docs.parquet"))
     return job.status()
 
 
 def route_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report job run as a stream until all deliveries have been read; the saved lines."""
     job = StreamReport(spark, out_dir or scratch_folder(spark, "route-stream"))
-    job.run(delivery_stream(spark, base_dir, "gml_docs.parquet"))
+    job.run(table_stream(spark, base_dir, "gml_docs.parquet"))
     return job.lines()
 
 
@@ -283,8 +283,8 @@ def _path_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None) -> P
     """Stream the deliveries into a per-path snapshot until all have been read."""
     snap = PathSnapshot(spark, out_dir or scratch_folder(spark, "path-snapshot"))
     run_batches(
-        delivery_stream(spark, base_dir, "gml_docs.parquet"),
-        lambda batch, batch_id: snap.apply(GraphMLScan(batch).materialize()),
+        table_stream(spark, base_dir, "gml_docs.parquet"),
+        lambda batch, batch_id: snap.apply(GraphMLScan(batch).materialize(), batch_id),
         f"{snap.folder}/checkpoint",
     )
     return snap

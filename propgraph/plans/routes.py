@@ -202,7 +202,7 @@ def fewest_stops(graph: PropertyGraph, destination: str = DESTINATION) -> DataFr
     the Spark driver.
     """
     scope = list(graph.scope)
-    routes = airport_routes(graph)
+    routes = cut_lineage(airport_routes(graph).select(*scope, "src", "dst").distinct())
     dest = _airports(graph).where(F.col("code") == F.lit(destination)).select(*scope, F.col("id").alias("v"))
 
     def predecessors(frontier: DataFrame) -> DataFrame:

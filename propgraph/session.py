@@ -26,13 +26,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     This is the folder named by ``spark.checkpoint.dir`` (or set on the
-    context). When the session names none, a ``_checkpoints`` folder in the
-    session's warehouse, its shared table location, is used.
+    context). A local session that names none uses a
+    ``_checkpoints`` folder in its warehouse; on a cluster the setting is
+    required.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and not spark.sparkContext.master.startswith(("local[", "local-cluster")) and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not conf:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf = f"{warehouse.rstrip('/')}/_checkpoints"

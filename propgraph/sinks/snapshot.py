@@ -49,19 +49,18 @@ class PathSnapshot:
         except AnalysisException:
             return None
 
-    def _committed(self) -> int:
-        """The last version whose upsert finished: its delivery counts are written last."""
+    def _committed(self) -> DataFrame | None:
+        """The versions whose upsert finished: their delivery counts are written last."""
         df = self._raw("deliveries")
-        top = None if df is None else df.agg(F.max("version")).first()[0]
-        return -1 if top is None else int(top)
+        return None if df is None else df.select("version").distinct()
 
     def _current_versions(self) -> dict[int, int]:
         """For each bucket ever changed, its latest committed version; at most ``buckets`` entries."""
-        manifest = self._raw("manifest")
-        if manifest is None:
+        manifest, committed = self._raw("manifest"), self._committed()
+        if manifest is None or committed is None:
             return {}
         rows = (
-            manifest.where(F.col("version") <= F.lit(self._committed()))
+            manifest.join(committed, "version", "left_semi")
             .groupBy("bucket")
             .agg(F.max("version").alias("version"))
             .collect()
@@ -89,8 +88,21 @@ class PathSnapshot:
         tops = [int(t) for t in tops if t is not None]
         return max(tops) + 1 if tops else 0
 
-    def apply(self, scan: GraphMLScan) -> int:
-        """Upsert one batch of deliveries; returns the version written."""
+    def _version_of(self, batch_id: int) -> int | None:
+        """The version that a batch was committed as."""
+        df = self._raw("deliveries")
+        row = None if df is None else df.where(F.col("batch_id") == batch_id).select("version").first()
+        return None if row is None else int(row["version"])
+
+    def apply(self, scan: GraphMLScan, batch_id: int | None = None) -> int:
+        """Upsert one batch of deliveries; returns the version written.
+
+        A stream may run a batch again after a failure. A batch whose
+        ``batch_id`` is committed already changes nothing.
+        """
+        done = None if batch_id is None else self._version_of(batch_id)
+        if done is not None:
+            return done
         version = self._next_version()
         docs = scan.docs.select("doc_id", "path", "arrived_at")
         best = (
@@ -133,6 +145,7 @@ class PathSnapshot:
             self._path("manifest")
         )
         counts = docs.groupBy("path").agg(F.count(F.lit(1)).alias("deliveries"))
+        counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         counts.withColumn("version", F.lit(version)).withColumn("bucket", self._bucket()).write.mode(
             "append"
         ).partitionBy("version", "bucket").parquet(self._path("deliveries"))
@@ -148,7 +161,7 @@ class PathSnapshot:
 
     def summary(self) -> DataFrame:
         """Per path with a valid delivery: ``path, doc_id, arrived_at, deliveries``."""
-        counts = self._raw("deliveries").where(F.col("version") <= F.lit(self._committed())).groupBy("path").agg(F.sum("deliveries").cast("bigint").alias("deliveries"))
+        counts = self._raw("deliveries").groupBy("path").agg(F.sum("deliveries").cast("bigint").alias("deliveries"))
         return self.table("current").join(counts, "path", "left").select("path", "doc_id", "arrived_at", "deliveries")
 
 

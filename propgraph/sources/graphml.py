@@ -21,9 +21,9 @@ files are not parsed in one piece:
    per few pieces, so a small file costs one row and a huge file's elements
    spread over many tasks.
 
-A document is *well formed* when every block parses, it has exactly one
-``<graphml>`` and one ``<graph>`` element, and it ends with ``</graphml>``
-outside any comment. The loader's further rules (ids, required properties,
+A document is *well formed* when every block parses, its ``<graphml>`` and
+``<graph>`` tags nest into one ``<graphml>`` element with any number of graphs,
+and it ends with ``</graphml>`` outside any comment. The loader's further rules (ids, required properties,
 value types, endpoints, repeats) give ``violations``; any violation rejects
 the whole document.
 """
@@ -51,13 +51,18 @@ _OUT, _COMMENT, _CDATA = 0, 1, 2
 _REGION = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _OPENER = r"(<!--|<!\[CDATA\[)"
 _CUT = r"</(?:node|edge|key)\s*>"
-# Document skeleton outside elements: declaration, doctype, graphml and graph tags.
-_SKELETON = (
-    r"(?s)(<!--.*?-->|<!\[CDATA\[.*?\]\]>)|<\?xml.*?\?>|<!DOCTYPE[^>]*>|</?graphml\b[^>]*>|</?graph\b[^>]*>"
-)
-_SKELETON_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|(</?graph(?:ml)?\b[^>]*>)"
-_HEAD_OK = r"(?s)^\x{FEFF}?\s*(<\?xml.*?\?>)?(\s|<!--.*?-->)*(<!DOCTYPE[^>]*>)?(\s|<!--.*?-->)*<graphml[\s>/]"
-_TAIL_OK = r"(?s)</graphml\s*>(\s|<!--(?:(?!-->).)*-->)*$"
+# Comments and processing instructions, or a CDATA section (group 1), in which neither counts.
+_REMARKS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Document skeleton outside elements (group 2): doctype, graphml and graph tags.
+_SKELETON = rf"(?s)(<!\[CDATA\[.*?\]\]>)|(<!DOCTYPE[^>]*>|</?graph(?:ml)?\b{_ATTRIBUTES}>)"
+_HEAD_OK = r"(?s)^\x{FEFF}?\s*(<!DOCTYPE[^>]*>)?\s*<graphml[\s>/]"
+_TAIL_OK = r"</graphml\s*>\s*$"
+# Two hyphens inside a comment, and a declaration after blanks, are not well formed.
+_BAD_REMARK = r"(?s)<!--(?:(?!--).)*+--(?!>)|^\x{FEFF}?\s+<\?xml\s"
+# The XML reader drops text that is only blanks, so every value starts with this mark while it is read.
+_MARK = "\uf8d0\uf8d1"
+_VALUE_START = r"""(?s)(<!\[CDATA\[.*?\]\]>)|(<data(?:\s(?:[^>"'/]|"[^"]*"|'[^']*')*)?>)"""
 
 _DATA = T.ArrayType(T.StructType([T.StructField("_key", T.StringType()), T.StructField("_VALUE", T.StringType())]))
 _BLOCK_SCHEMA = T.StructType(
@@ -101,6 +106,8 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+_INT_COLUMNS = [name for name, kind in VERTEX_COLUMNS if isinstance(kind, T.IntegerType)]
+_DOUBLE_COLUMNS = [name for name, kind in VERTEX_COLUMNS if isinstance(kind, T.DoubleType)]
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -273,31 +280,30 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
     """Parse each block with the XML reader, and count its skeleton tags.
 
     Returns ``doc_id, block, last, final, x`` (the parsed struct) and the
-    block's checks: ``corrupt``, ``n_graphml_open``, ``n_graphml_close``,
-    ``n_graph_open``, ``n_graph_close``, ``head_ok``, ``tail_ok``.
+    block's checks: ``corrupt``, ``head_ok``, ``tail_ok`` and ``tags``, its
+    graphml and graph tags in order.
     """
     text = F.col("text")
-    stripped = F.regexp_replace(text, _SKELETON, "$1")
-    wrapped = F.concat(F.lit("<b>"), stripped, F.lit("</b>"))
-    tags = F.filter(F.regexp_extract_all(text, F.lit(_SKELETON_TAGS), 1), lambda s: s != F.lit(""))
-
-    def count(pattern: str) -> Column:
-        return F.size(F.filter(tags, lambda s: s.rlike(pattern)))
-
-    return block_rows.select(
-        "doc_id",
-        "block",
-        "last",
-        "final",
-        "n_pieces",
-        F.from_xml(wrapped, _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
-        count(r"^<graphml\b").alias("n_graphml_open"),
-        count(r"^</graphml\b").alias("n_graphml_close"),
-        count(r"^<graph\b").alias("n_graph_open"),
-        count(r"^</graph\b").alias("n_graph_close"),
-        F.when(F.col("block") == 0, text.rlike(_HEAD_OK)).alias("head_ok"),
-        F.when(F.col("last"), text.rlike(_TAIL_OK)).alias("tail_ok"),
-    ).withColumn("corrupt", F.col("x._corrupt_record").isNotNull() | F.col("x").isNull())
+    clean = F.col("clean")
+    content = F.regexp_replace(F.regexp_replace(clean, _SKELETON, "$1"), _VALUE_START, f"$1$2{_MARK}")
+    tags = F.regexp_extract_all(clean, F.lit(_SKELETON), 2)
+    return (
+        block_rows.withColumn("clean", F.regexp_replace(text, _REMARKS, "$1"))
+        .select(
+            "doc_id",
+            "block",
+            "last",
+            "final",
+            "n_pieces",
+            F.from_xml(F.concat(F.lit("<b>"), content, F.lit("</b>")), _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
+            F.filter(tags, lambda t: t.startswith("<graph") | t.startswith("</graph")).alias("tags"),
+            F.regexp_replace(text, r"(?s)<!\[CDATA\[.*?\]\]>", "").rlike(_BAD_REMARK).alias("bad_remark"),
+            F.when(F.col("block") == 0, clean.rlike(_HEAD_OK)).alias("head_ok"),
+            F.when(F.col("last"), clean.rlike(_TAIL_OK)).alias("tail_ok"),
+        )
+        .withColumn("corrupt", F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | F.col("bad_remark"))
+        .drop("bad_remark")
+    )
 
 
 def _dedupe_last(props: Column) -> Column:
@@ -348,17 +354,16 @@ class GraphMLScan:
         p = self.parsed
         agg = p.groupBy("doc_id").agg(
             F.max(F.col("corrupt").cast("int")).alias("corrupt"),
-            F.sum("n_graphml_open").alias("go"),
-            F.sum("n_graphml_close").alias("gc"),
-            F.sum("n_graph_open").alias("ho"),
-            F.sum("n_graph_close").alias("hc"),
+            F.flatten(F.transform(F.array_sort(F.collect_list(F.when(F.size("tags") > 0, F.struct("block", "tags")))), lambda b: b["tags"])).alias("tags"),
             F.max(F.col("head_ok").cast("int")).alias("head_ok"),
             F.max(F.col("tail_ok").cast("int")).alias("tail_ok"),
             F.max("final").alias("final"),
         )
+        # The tags alone must nest into one graphml element; the XML reader also checks their attributes.
+        skeleton = F.from_xml(F.array_join("tags", ""), "_corrupt_record string, graph array<string>", _XML_OPTIONS)
+        roots = F.size(F.filter("tags", lambda t: t.rlike(r"^<graphml\b")))
         ok = (
-            (F.col("corrupt") == 0)
-            & (F.col("go") == 1) & (F.col("gc") == 1) & (F.col("ho") == 1) & (F.col("hc") == 1)
+            (F.col("corrupt") == 0) & (roots == 1) & skeleton.isNotNull() & skeleton["_corrupt_record"].isNull()
             & (F.col("head_ok") == 1) & (F.col("tail_ok") == 1) & (F.col("final") == F.lit(_OUT))
         )
         docs = self.docs.select("doc_id")
@@ -442,7 +447,7 @@ class GraphMLScan:
             lambda d: F.struct(
                 F.coalesce(km[d["_key"]]["attr_name"], d["_key"]).alias("name"),
                 F.coalesce(km[d["_key"]]["attr_type"], F.lit("string")).alias("type"),
-                F.coalesce(d["_VALUE"], F.lit("")).alias("value"),
+                F.replace(F.coalesce(d["_VALUE"], F.lit("")), F.lit(_MARK), F.lit("")).alias("value"),
             ),
         )
         return joined.select("doc_id", "salt", "element", "ref", "source", "target", props.alias("props"))
@@ -475,7 +480,9 @@ class GraphMLScan:
         missing_node = ~has("type") | ~has("code") | ~has("desc")
         for c in AIRPORT_COLUMNS:
             missing_node = missing_node | (airport & ~has(c))
-        missing_edge = (F.col("props")["labelE"] == F.lit(ROUTE)) & ~has("dist")
+        airport = F.coalesce(airport, F.lit(False))
+        is_route = F.coalesce(is_edge & (F.col("props")["labelE"] == F.lit(ROUTE)), F.lit(False))
+        missing_edge = is_route & ~has("dist")
 
         bad_value = F.exists(
             "plist",
@@ -483,6 +490,12 @@ class GraphMLScan:
                 ((p["type"] == F.lit("int")) & (~p["value"].rlike(_INT) | p["value"].try_cast("int").isNull()))
                 | ((p["type"] == F.lit("long")) & (~p["value"].rlike(_INT) | p["value"].try_cast("bigint").isNull()))
                 | (p["type"].isin("double", "float") & ~p["value"].rlike(_DECIMAL))
+                # Whatever a file declares, a value that the typed tables hold must fit its column.
+                | (
+                    ((airport & p["name"].isin(*_INT_COLUMNS)) | (is_route & (p["name"] == F.lit("dist"))))
+                    & (~p["value"].rlike(_INT) | p["value"].try_cast("int").isNull())
+                )
+                | (airport & p["name"].isin(*_DOUBLE_COLUMNS) & ~p["value"].rlike(_DECIMAL))
             ),
         )
 
@@ -501,21 +514,25 @@ class GraphMLScan:
         per_element = e.select(
             "doc_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"), "ref"
         )
-        node_refs = e.where(is_node).select("doc_id", "ref")
-        known = node_refs.where(F.col("ref").isNotNull()).distinct()
-        edges = e.where(is_edge).select("doc_id", "ref", "source", "target")
-        src_known = known.select("doc_id", F.col("ref").alias("source"), F.lit(True).alias("__s"))
-        dst_known = known.select("doc_id", F.col("ref").alias("target"), F.lit(True).alias("__t"))
+
+        def number(c: str) -> Column:
+            """An id as the number it is read as: 1, +1 and 01 are one id."""
+            return F.when(F.col(c).rlike(_INT), F.coalesce(F.col(c).try_cast("bigint").cast("string"), F.col(c))).otherwise(F.col(c))
+
+        node_refs = e.where(is_node & F.col("ref").isNotNull()).select("doc_id", "ref", number("ref").alias("number"))
+        known = node_refs.select("doc_id", "number").distinct()
+        edges = e.where(is_edge).select("doc_id", "ref", number("source").alias("source"), number("target").alias("target"))
+        src_known = known.select("doc_id", F.col("number").alias("source"), F.lit(True).alias("__s"))
+        dst_known = known.select("doc_id", F.col("number").alias("target"), F.lit(True).alias("__t"))
         ends = edges.join(src_known, ["doc_id", "source"], "left").join(dst_known, ["doc_id", "target"], "left")
         undeclared = ends.where(F.col("__s").isNull() | F.col("__t").isNull()).select(
             "doc_id", F.lit("undeclared_endpoint").alias("rule"), "ref"
         )
         repeats = (
-            node_refs.where(F.col("ref").isNotNull())
-            .groupBy("doc_id", "ref")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select("doc_id", F.lit("repeated_id").alias("rule"), F.explode(F.array_repeat("ref", (F.col("n") - 1).cast("int"))).alias("ref"))
+            node_refs.groupBy("doc_id", "number")
+            .agg(F.array_sort(F.collect_list("ref")).alias("refs"))
+            .where(F.size("refs") > 1)
+            .select("doc_id", F.lit("repeated_id").alias("rule"), F.explode(F.slice("refs", 2, F.size("refs") - 1)).alias("ref"))
         )
         malformed = self.document_checks.where(~F.col("well_formed")).select(
             "doc_id", F.lit("malformed").alias("rule"), F.lit(None).cast("string").alias("ref")

@@ -35,6 +35,14 @@ def delivery_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet
     )
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 16) -> DataFrame:
+    """The delivery table ``<base_dir>/<name>`` as a stream, whether it is one file or a folder of part files."""
+    files = spark.read.parquet(f"{base_dir}/{name}").inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}"):
+        return delivery_stream(spark, base_dir, name, files_per_batch)
+    return delivery_stream(spark, f"{base_dir}/{name}", files_per_batch=files_per_batch)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if once:

@@ -13,7 +13,7 @@ AIRPORT = ("icao", "region", "runways", "longest", "elev", "country", "city", "l
 KINDS = ("airport", "country", "continent")
 INT = re.compile(r"[+-]?[0-9]+")
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-TAIL = re.compile(r"</graphml\s*>(\s|<!--(?:(?!-->).)*-->)*\Z", re.S)
+TAIL = re.compile(r"</graphml\s*>(\s|<!--(?:(?!-->).)*-->|<\?.*?\?>)*\Z", re.S)
 
 
 def _local(tag: str) -> str:
@@ -36,7 +36,7 @@ def read(doc_id: int, body: str) -> dict:
     except ET.ParseError:
         root = None
     graphs = [] if root is None else [g for g in root if _local(g.tag) == "graph"]
-    if root is None or _local(root.tag) != "graphml" or len(graphs) != 1 or not TAIL.search(body):
+    if root is None or _local(root.tag) != "graphml" or not TAIL.search(body):
         out["violations"].append((doc_id, "malformed", None))
         return out
     out["well_formed"] = True
@@ -48,7 +48,7 @@ def read(doc_id: int, body: str) -> dict:
             if kid is not None and kid not in keys:
                 keys[kid] = (k.get("attr.name"), k.get("attr.type"))
     nodes, edges = [], []
-    for el in graphs[0]:
+    for el in (e for g in graphs for e in g):
         kind = _local(el.tag)
         if kind not in ("node", "edge"):
             continue
@@ -66,6 +66,10 @@ def read(doc_id: int, body: str) -> dict:
         out["elements"].append((doc_id, kind, el.get("id"), el.get("source"), el.get("target"), tuple(sorted(pmap.items()))))
     viol = out["violations"]
     seen = {}
+
+    def number(ref):
+        return int(ref) if _is_long(ref) else ref
+
     for kind, ref, src, dst, props, pmap in nodes + edges:
         names = [n for n, _, _ in props]
         if kind == "node":
@@ -79,19 +83,21 @@ def read(doc_id: int, body: str) -> dict:
         bad_value = any(
             (t == "int" and not _is_int(v)) or (t == "long" and not _is_long(v))
             or (t in ("double", "float") and DECIMAL.fullmatch(v) is None)
-            for _, t, v in props
+            or (pmap.get("type") == "airport" and kind == "node" and (
+                (n in ("runways", "longest", "elev") and not _is_int(v)) or (n in ("lat", "lon") and DECIMAL.fullmatch(v) is None)))
+            or (pmap.get("labelE") == "route" and kind == "edge" and n == "dist" and not _is_int(v))
+            for n, t, v in props
         )
         for rule, hit in (("bad_id", bad_id), ("missing", missing), ("bad_value", bad_value),
                           ("repeated_property", len(names) != len(set(names)))):
             if hit:
                 viol.append((doc_id, rule, ref))
         if kind == "node" and ref is not None:
-            if ref in seen:
-                viol.append((doc_id, "repeated_id", ref))
-            seen[ref] = True
-    node_ids = {ref for _, ref, *_ in nodes}
+            seen.setdefault(number(ref), []).append(ref)
+    for refs in seen.values():
+        viol += [(doc_id, "repeated_id", ref) for ref in sorted(refs)[1:]]
     for kind, ref, src, dst, props, pmap in edges:
-        if src not in node_ids or dst not in node_ids:
+        if number(src) not in seen or number(dst) not in seen:
             viol.append((doc_id, "undeclared_endpoint", ref))
     out["counts"] = (doc_id, len(nodes), len(edges), len(body.encode("utf-8")))
     if viol:

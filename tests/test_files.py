@@ -1,6 +1,8 @@
 """GraphML files on disk: reading them as deliveries and the command-line report."""
 
 import os
+import subprocess
+import sys
 
 from helpers import bag
 from propgraph import cli
@@ -35,3 +37,10 @@ def test_command_line_report(spark, scratch):
     expected = report_lines(GraphMLScan(read_graphml_files(spark, f"{scratch}/in")).materialize())
     assert bag((x,) for x in saved) == bag((r.line,) for r in expected.collect() if r.result == "b1")
     assert "[B,B-SEA]" in saved
+
+
+def test_report_starts_in_a_process_of_its_own(scratch):
+    write_files(scratch, [1])
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "route_report.py")
+    done = subprocess.run([sys.executable, script, "--help"], cwd=scratch, capture_output=True, text=True, check=True)
+    assert "GraphML file" in done.stdout

@@ -79,6 +79,16 @@ DOCS = {
                          "<edge id='16' source='2' target='0'/>", node(31, [("type", "country"), ("code", "  Pad  "),
                          ("desc", "a&amp;b&#233;\nline")])]),
     14: document(BASE).replace("\n", "\r\n"),
+    15: document(BASE + [node(40, [("type", "country"), ("code", "a<!-- x -->b"), ("desc", "x<?pi y?>z<![CDATA[<!-- kept --> <data> ]]>")]),
+                         node(41, [("type", "country"), ("code", "   "), ("desc", "<![CDATA[  ]]>")]), node(42, [("type", "country"), ("code", ""), ("desc", " <!-- --> ")])]),
+    16: document([]).replace("<graph id='g' edgedefault='directed'>\n\n</graph>", "<graph id='g'/>"),
+    17: document([]).replace("<graph id='g' edgedefault='directed'>\n\n</graph>", ""),
+    18: document(BASE + ["</graph><graph id='h > g'>", node(50, [("type", "country"), ("code", "H"), ("desc", "second graph")])]),
+    19: document(BASE).replace("<graph id='g'", "<graph id=g"),
+    20: document(BASE + ["<!-- two -- hyphens -->"]),
+    21: document([node("01", airport_props("A", 1, 1)), node("+1", airport_props("B", 1, 1)), edge(2, 1, "001")]),
+    22: document([node(1, airport_props("A", 1, 1, elev="abc")), node(2, [("type", "country"), ("code", "C"), ("desc", "x"), ("elev", "abc")])],
+                 key_decls().replace("attr.name='elev' attr.type='int'", "attr.name='elev' attr.type='string'")),
 }
 
 
