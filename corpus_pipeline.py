@@ -15,33 +15,39 @@ from propgraph.llm.packing import pack_documents
 from propgraph.llm.passages import without_repeats
 from propgraph.llm.quality import fit_quality_model, quality_columns
 from propgraph.llm.shingle_join import without_near_copies
+from propgraph.llm.text_arrays import limit_batches
 from propgraph.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go."""
+    limit_batches(spark)
     model = fit_language_model(docs)
     return docs.where(language_column(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, fitted on the labelled documents."""
+    limit_batches(spark)
     model = fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_columns(F.col("text"), model)["kept"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles."""
+    limit_batches(spark)
     return without_near_copies(docs, shingle=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that earlier ones have."""
+    limit_batches(spark)
     return without_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 4,096."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID).withColumnRenamed("id", "doc_id")
 
 

@@ -20,6 +20,7 @@ from propgraph.llm.packing import pack_documents
 from propgraph.llm.passages import repeated_passages
 from propgraph.llm.quality import judge_quality
 from propgraph.llm.shingle_join import shingle_classes
+from propgraph.llm.text_arrays import limit_batches
 from propgraph.llm.token_store import read_token_shards, write_token_shards
 from propgraph.llm.topk import highest_products
 from propgraph.session import scratch_folder
@@ -33,6 +34,7 @@ SHARD_BYTES = 64 << 20
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

@@ -13,8 +13,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 RUN_BYTES = 1 << 20
+#: Rows that Spark hands to Python at once, so that batches of long texts fit in a worker's memory.
+BATCH_ROWS = 2000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -107,16 +110,25 @@ def sequence_hash(parts: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand at most ``BATCH_ROWS`` rows to Python at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in runs of about ``limit`` bytes, each with its first row number; null reads as empty."""
+    binary = pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()
     first, run, size = 0, [], 0
-    for i, text in enumerate(texts.cast(pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()).to_pylist()):
-        text = text or b""
-        if run and size + len(text) > limit:
-            yield first, run
-            first, run, size = i, [], 0
-        run.append(text)
-        size += len(text)
+    for start in range(0, len(texts), 100):
+        for i, text in enumerate(texts.slice(start, 100).cast(binary).to_pylist(), start):
+            text = text or b""
+            if run and size + len(text) > limit:
+                yield first, run
+                first, run, size = i, [], 0
+            run.append(text)
+            size += len(text)
     if run:
         yield first, run
 
