@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.llm.text_arrays import Words, runs
-from propgraph.llm.word_codes import REMEMBERED, CodeCache
+from propgraph.llm.word_codes import CodeCache
 
 #: Encodes the words in ``symbols(word, pos, stop, token)``, where a token covers the bytes from ``pos`` to ``stop``.
 #: A pair's rank, place and the length of its first token are packed into one number, so that the
@@ -81,6 +81,8 @@ SELECT row, list(bytes ORDER BY pos) AS bytes FROM ids JOIN vocabulary USING (to
 """
 #: Words that one recursive query encodes.
 WORDS_AT_ONCE = 50_000
+#: Distinct stretches of text that a worker remembers.
+REMEMBERED = 1_500_000
 #: Text that is encoded at once.
 RUN_BYTES = 1 << 23
 #: White space outside ASCII; texts with any are not cut into stretches.
@@ -100,8 +102,8 @@ class ByteBPE:
         self._table("vocabulary", token=pa.array(list(self.ranks.values()), pa.int32()), bytes=pa.array(list(self.ranks), pa.binary()))
         self.single = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         self.words: dict[bytes, bytes] = {}
-        self.encoded = CodeCache(self._encode_stretches, pa.binary())
-        self.decoded = CodeCache(self._decode_stretches, pa.binary(), np.uint8)
+        self.encoded = CodeCache(self._encode_stretches, pa.binary(), remembered=REMEMBERED)
+        self.decoded = CodeCache(self._decode_stretches, pa.binary(), np.uint8, REMEMBERED)
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.database.register("given", pa.table(columns))

@@ -8,7 +8,6 @@ columns; only those that a worker has not met before reach the tokenizer.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -17,16 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct words a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 #: Letters of one word, then punctuation: the tokenizer makes exactly these two parts of it.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)\z"
 
 
 class CodeCache:
     """Codes of words, remembered from batch to batch; ``encode`` gives each word's codes as bytes."""
 
-    def __init__(self, encode: Callable[[pa.Array], list[bytes]], words: pa.DataType, codes: type = np.uint32):
-        self.encode, self.words, self.kind = encode, words, codes
+    def __init__(self, encode: Callable[[pa.Array], list[bytes]], words: pa.DataType, codes: type = np.uint32, remembered: int = REMEMBERED):
+        self.encode, self.words, self.kind, self.remembered = encode, words, codes, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -34,7 +33,7 @@ class CodeCache:
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each of the distinct ``words``, under which ``spread`` knows its codes."""
-        if len(self.known) + len(words) > REMEMBERED:
+        if len(self.known) + len(words) > self.remembered:
             self._forget()
         found = pc.index_in(words, value_set=self.known)
         missing, numbers = pc.is_null(found), pc.fill_null(found, 0).to_numpy().astype(np.int64)
@@ -65,28 +64,32 @@ def _word_cache(tokenizer_json: str) -> CodeCache:
     vocabulary = tokenizer.get_vocab()
     last = np.zeros(max(vocabulary.values()) + 1, bool)
     last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    parts: dict[str, bytes] = {"": b""}
 
     def whole(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def learn(new: list[str]) -> None:
+    def encode_parts(new: pa.Array) -> list[bytes]:
         """Encode many single-part words at once; each ends with a token that closes a word."""
-        for i in range(0, len(new), 500):
-            some = new[i : i + 500]
+        codes: list[bytes] = []
+        for first in range(0, len(new), 500):
+            some = new.slice(first, 500).to_pylist()
             ids = whole(" ".join(some))
             ends = np.flatnonzero(last[ids]) + 1
-            codes = np.split(ids, ends[:-1]) if len(ends) == len(some) else map(whole, some)
-            parts.update((word, own.tobytes()) for word, own in zip(some, codes, strict=True))
+            codes += [own.tobytes() for own in (np.split(ids, ends[:-1]) if len(ends) == len(some) else map(whole, some))]
+        return codes
+
+    parts = CodeCache(encode_parts, pa.string())
 
     def encode(words: pa.Array) -> list[bytes]:
-        if len(parts) > REMEMBERED:
-            parts.clear()
-            parts[""] = b""
-        texts = words.to_pylist()
-        plain = [m.groups() if (m := _PLAIN.fullmatch(t.lower())) else None for t in texts]
-        learn(list({p for pair in plain if pair for p in pair if p not in parts}))
-        return [whole(text).tobytes() if pair is None else parts[pair[0]] + parts[pair[1]] for text, pair in zip(texts, plain, strict=True)]
+        split = pc.extract_regex(words, _PLAIN)
+        plain = split.is_valid()
+        found = split.filter(plain)
+        both = pa.concat_arrays([pc.utf8_lower(found.field("letters")), found.field("marks")]).dictionary_encode()
+        numbers = parts.numbers(both.dictionary)[both.indices.to_numpy()]
+        codes, at = parts.spread(numbers.reshape(2, -1).T.ravel())
+        known = (codes[a:b].tobytes() for a, b in zip(at[:-1:2].tolist(), at[2::2].tolist(), strict=True))
+        others = (whole(text).tobytes() for text in words.filter(pc.invert(plain)).to_pylist())
+        return [next(known if own else others) for own in plain.to_pylist()]
 
     return CodeCache(encode, pa.string())
 
