@@ -23,9 +23,11 @@ from propgraph.operators.projection import (
     vertex_kind_projection as _vertex_kind_projection,
 )
 from propgraph.plans import elevations as _elev
+from propgraph.plans import network as _network
 from propgraph.plans import routes as _routes
 from propgraph.plans import structure as _structure
 from propgraph.plans.ingest import doc_elevations, doc_routes, ingest, rejections, report_job, scan_folder
+from propgraph.plans.merge import merge_current_files
 from propgraph.session import cut_lineage, scratch_folder
 from propgraph.sinks import staging as _staging
 from propgraph.sinks import text as _text
@@ -164,6 +166,16 @@ def fewest_stops_to_destination(spark: SparkSession, base_dir: str) -> DataFrame
     return _routes.fewest_stops(_staged(spark, base_dir))
 
 
+def shortest_miles_to_destination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every airport that reaches SEA by routes, the fewest miles and the next airport on the way."""
+    return _network.shortest_miles(_staged(spark, base_dir))
+
+
+def airport_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each airport is in the whole route network."""
+    return _network.airport_scores(_staged(spark, base_dir))
+
+
 # --------------------------------------------------------------- elevations
 def elevations_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The elevation question, with each list flattened to comma-joined text."""
@@ -314,6 +326,11 @@ def route_walks_by_path(
     return _routes.route_walks_k_stops(graph, max_stops)
 
 
+def merged_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the current delivery of every landing path into one stored graph; its vertices with their degrees."""
+    return merge_current_files(_scan(spark, base_dir), out_dir or scratch_folder(spark, "merged-graph"))
+
+
 def _read_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     out = None
     for result, folder in folders.items():
