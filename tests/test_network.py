@@ -69,7 +69,7 @@ def test_miles_and_scores(spark, source):
     g = staged(spark, source) if isinstance(source, str) else random_graph(spark, source)
     airports, routes = rows(g)
     assert bag(network.shortest_miles(g).collect()) == best_walks(airports, routes)
-    found, expected = network.airport_scores(g).collect(), scores(airports, routes)
+    found, expected = network.airport_scores(g, tolerance=1e-5).collect(), scores(airports, routes)
     assert {r.id: r.code for r in found} == airports and len(found) == len(airports)
     assert all(abs(r.score / expected[r.id] - 1) < 2e-4 for r in found)
 
