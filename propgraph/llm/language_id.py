@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.llm.text_arrays import Words, byte_class, runs
+from propgraph.session import cut_lineage
 
 _U = np.uint64
 #: Labelled documents to learn from, at most in expectation.
@@ -121,7 +122,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     counts = labelled.mapInArrow(count, "lang string, size int, hash long, n long").groupBy("size", "hash", "lang").agg(F.sum("n").alias("n"))
     by_hash = counts.groupBy("size", "hash").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    kept = [by_hash.where((F.col("size") == size) & (F.col("n") > 1)).orderBy(F.desc("n"), "hash").limit(VOCABULARY).collect() for size in range(LONGEST_GRAM + 1)]
+    by_hash = cut_lineage(by_hash.where("n > 1"))
+    kept = [by_hash.where(F.col("size") == size).orderBy(F.desc("n"), "hash").limit(VOCABULARY).collect() for size in range(LONGEST_GRAM + 1)]
     languages = sorted({lang for rows in kept for row in rows for lang in row["by_lang"]})
     known, logs = [], []
     for rows in kept:
