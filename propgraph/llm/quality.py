@@ -146,7 +146,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     model = QualityModel(np.log(share[1]) - np.log(share[0]), 0.0)
 
     labelled = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).where("trusted or good = 0")
-    scored = labelled.select("trusted", quality_columns("text", model)["score"].alias("score"), quality_columns("text", model)["base_failed"].alias("failed")).where("not failed").collect()
+    judged = labelled.select("trusted", quality_columns("text", model).alias("found")).select("trusted", "found.score", "found.base_failed").collect()
+    scored = [row for row in judged if not row["base_failed"]]
     return QualityModel(model.log_ratio, _threshold(np.array([r[1] for r in scored if r[0]]), np.array([r[1] for r in scored if not r[0]])))
 
 
