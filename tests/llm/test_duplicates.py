@@ -9,7 +9,7 @@ import pytest
 from corpus_rows import no_documents, odd_documents, odd_rows, words
 
 from propgraph.llm.components import connected_components
-from propgraph.llm.passages import repeated_passages, without_repeats
+from propgraph.llm.passages import repeated_passages, shared_spans, without_repeats
 from propgraph.llm.shingle_join import segment_keys, shingle_classes, size_bands, without_near_copies
 
 
@@ -108,6 +108,30 @@ def test_repeated_passages_cover_exact_repeats(spark):
     assert all(expected[i] <= found[i] for i in expected)
 
 
+def test_spans_reach_over_edits():
+    draw = np.random.default_rng(2)
+    for n in range(50, 91):
+        earlier = draw.integers(0, 1 << 32, n - 4, dtype=np.uint32)
+        later = earlier.copy()
+        later[n // 2 - 4 : n // 2 + 1] = draw.integers(0, 1 << 32, 5, dtype=np.uint32)  # one changed word
+        around = draw.integers(0, 1 << 32, (2, 30), dtype=np.uint32)
+        assert shared_spans(np.concatenate((around[0], later, around[1])), earlier) == [(30, 26 + n, (n - 9) / (n + 1))]
+
+
+def test_spans_cover_all_similar_ones():
+    draw = np.random.default_rng(6)
+    for _ in range(60):
+        shared = np.repeat(draw.random(40) < 0.7, draw.integers(1, 16, 40))
+        covered, found = np.zeros(len(shared), bool), np.zeros(len(shared), bool)
+        for a, b in combinations(range(len(shared) + 1), 2):
+            if b - a >= 46 and shared[a] and shared[b - 1] and 180 * np.count_nonzero(shared[a:b]) >= 160 * (b - a):
+                covered[a:b] = True
+        for a, b, similarity in shared_spans(np.arange(len(shared)), np.flatnonzero(shared)):
+            assert similarity >= 0.8
+            found[a:b] = True
+        assert found.tolist() == covered.tolist()
+
+
 def test_passages_of_odd_documents(spark):
     docs = odd_documents(spark)
     assert {(r["id"], r["first_id"]) for r in repeated_passages(docs).collect()} >= {(2, 1), (3, 1), (10, 1)}
