@@ -108,6 +108,18 @@ def test_repeated_passages_cover_exact_repeats(spark):
     assert all(expected[i] <= found[i] for i in expected)
 
 
+def test_edited_passages_are_found(spark):
+    draw, rows = random.Random(8), []
+    for i in range(400):
+        passage = words(3000 + i, 50 + i % 51)
+        edited = list(passage)
+        at = len(passage) // 2 + draw.randrange(-5, 6)
+        edited[at : at + i % 2] = ["changed"]
+        rows += [(2 * i + j, " ".join(words(5000 + 2 * i + j, 40) + part + words(7000 + 2 * i + j, 40))) for j, part in enumerate((passage, edited))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["id"], r["first_id"]) for r in found} == {(2 * i + 1, 2 * i) for i in range(400)}
+
+
 def test_spans_reach_over_edits():
     draw = np.random.default_rng(2)
     for n in range(50, 91):
