@@ -1,14 +1,14 @@
 """Find licences in texts: fixed phrases, and templates through their rarest words.
 
-The words of all licence templates form an index of where each stands. A text
-looks up those of its words that are rarest in the corpus; rare words which agree
-on where a template would have to begin propose it there, and the template counts
-once its key phrases stand near that place.
+The words of all licence templates form an index of where each stands. For every
+template whose key phrases it may hold, a text looks up those of its words that are
+rarest in the corpus; rare words which agree on where the template would have to
+begin propose it there, and it counts once its key phrases stand near that place.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +23,7 @@ from propgraph.llm.text_arrays import Words, byte_class, runs
 _WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 #: Phrases that name a licence wherever they stand, and its label.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Of a text's template words, so many of the rarest are looked up.
+#: Of a template's words in a text, so many of the rarest are looked up.
 RAREST_WORDS = 12
 #: Rare words that have to agree on the place of a template.
 AGREEING_WORDS = 3
@@ -87,7 +87,7 @@ def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LicenseIndex:
-    """Positions of the template words, and how many texts hold each of them."""
+    """The template words by their places and their rarity, from how many texts hold each of them."""
 
     templates: tuple[Template, ...] = TEMPLATES
     document_counts: dict[int, int] = field(default_factory=dict)
@@ -95,14 +95,18 @@ class LicenseIndex:
     def __post_init__(self) -> None:
         self.words = [_hashes(t.text) for t in self.templates]
         self.keys = [[_hashes(p) for p in t.key_phrases] for t in self.templates]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for t, words in enumerate(self.words):
-            for place, word in enumerate(words.tolist()):
-                self.postings[word].append((t, place))
-        self.vocabulary = np.array(sorted(self.postings), np.uint64)
+        self.vocabulary = np.unique(np.concatenate(self.words))
         self.counts = np.array([self.document_counts.get(w, 0) for w in self.vocabulary.tolist()], np.int64)
+        self.numbers = [np.searchsorted(self.vocabulary, words) for words in self.words]
+        self.rarest = [self._by_rarity(words) for words in self.words]
+        self.key_words = [[self._by_rarity(key) for key in keys] for keys in self.keys]
         self.base = [(_hashes(p), label) for p, label in BASE_PHRASES.items()]
 
+    def _by_rarity(self, words: np.ndarray) -> np.ndarray:
+        """The vocabulary numbers of template words, the rarest word first."""
+        numbers = np.unique(np.searchsorted(self.vocabulary, words))
+        return numbers[np.argsort(self.counts[numbers], kind="stable")]
+
     def known(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of template words, and the number of each in the vocabulary."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
@@ -111,24 +115,22 @@ class LicenseIndex:
 
     def match(self, words: np.ndarray, places: np.ndarray, which: np.ndarray) -> dict[str, float]:
         """The licences of one text's words, each with the share of its template that stands in place."""
-        present = np.unique(which)
-        if len(present) < AGREEING_WORDS:
-            return {}
-        rarest = present[np.lexsort((present, self.counts[present]))[:RAREST_WORDS]]
-        votes: Counter[tuple[int, int]] = Counter()
-        for number in rarest.tolist():
-            own = places[which == number].tolist()
-            votes.update({(t, at - place) for t, place in self.postings[int(self.vocabulary[number])] for at in own})
         found: dict[str, float] = {}
-        for (t, start), agreeing in votes.items():
-            if agreeing < AGREEING_WORDS:
+        present = np.zeros(len(self.vocabulary), bool)
+        present[which] = True
+        for template, numbers, rarest, keys, key_words, label in zip(self.words, self.numbers, self.rarest, self.keys, self.key_words, (t.label for t in self.templates), strict=True):
+            if not all(present[key].all() for key in key_words):
                 continue
-            template, label = self.words[t], self.templates[t].label
-            low, high = max(0, start - SLACK), start + len(template) + SLACK
-            if all(len(_places(words[low:high], key)) for key in self.keys[t]):
-                inside = np.arange(len(template))[(np.arange(len(template)) + start >= 0) & (np.arange(len(template)) + start < len(words))]
-                share = float(np.count_nonzero(words[inside + start] == template[inside])) / len(template)
-                found[label] = max(found.get(label, 0.0), share)
+            # With some words of each key phrase, a notice is found even if the rarest words stand elsewhere.
+            looked_up = np.unique(np.concatenate([rarest[present[rarest]][:RAREST_WORDS], *(key[:AGREEING_WORDS] for key in key_words)]))
+            starts = [places[which == number] - place for number in looked_up for place in np.flatnonzero(numbers == number)]
+            proposed, agreeing = np.unique(np.concatenate(starts), return_counts=True)
+            for start in proposed[agreeing >= AGREEING_WORDS].tolist():
+                low, high = max(0, start - SLACK), max(0, start + len(template) + SLACK)
+                if all(len(_places(words[low:high], key)) for key in keys):
+                    inside = np.arange(len(template))[(np.arange(len(template)) + start >= 0) & (np.arange(len(template)) + start < len(words))]
+                    share = float(np.count_nonzero(words[inside + start] == template[inside])) / len(template)
+                    found[label] = max(found.get(label, 0.0), share)
         return found
 
 

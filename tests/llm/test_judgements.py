@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propgraph.llm.hash_shards import assign_shards
 from propgraph.llm.language_id import identify_languages
-from propgraph.llm.licenses import find_licenses
+from propgraph.llm.licenses import TEMPLATES, find_licenses
 from propgraph.llm.quality import judge_quality, text_counts
 from propgraph.llm.topk import highest_products
 
@@ -83,6 +83,20 @@ def test_licenses(spark):
     assert find_licenses(no_documents(spark)).count() == 0
 
 
+def test_several_licenses_in_a_long_text(spark):
+    # Made up for the test: every notice among long prose that holds the words of all of them.
+    prose = sorted({w for t in TEMPLATES for w in t.text.split()}) + words(9, 3000)
+    random.Random(9).shuffle(prose)
+    notices = {t.label: t.text for t in TEMPLATES}
+    texts = [" ".join(prose[:1500] + [notice] + prose[1500:]) for notice in notices.values()]
+    texts += [" ".join(prose[:900] + [notices["mit"]] + prose[900:1800] + [notices["gpl-3"]] + prose[1800:] + [notices["cc-by"]]), " ".join(prose)]
+    # The key phrases in their places, without the words between them.
+    bsd = notices["bsd"].split()
+    texts.append(" ".join(prose + bsd[:8] + words(10, 9) + bsd[17:] + prose))
+    rows = {r["doc_id"]: r["labels"] for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [rows[i] for i in range(len(texts))] == [*notices, "cc-by,gpl-3,mit", "", "bsd"]
+
+
 def test_shards_fit_their_limit(spark):
     docs = odd_documents(spark).unionByName(spark.range(500).select(F.lit(77).cast("long").alias("doc_id"), F.repeat(F.lit("x"), F.lit(50)).alias("text")), allowMissingColumns=True)
     rows = assign_shards(docs, 2000).collect()
