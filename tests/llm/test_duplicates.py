@@ -108,6 +108,29 @@ def test_repeated_passages_cover_exact_repeats(spark):
     assert all(expected[i] <= found[i] for i in expected)
 
 
+def test_repeats_are_found_past_an_earlier_variant(spark):
+    passages = [words(200 + i, 60) for i in range(30)]
+    rows = []
+    for i, passage in enumerate(passages):
+        parts = [passage[:45], passage[:40] + words(700 + i, 20), passage[:52], passage, passage, passage[5:]]
+        rows += [(10 * i + j, " ".join(words(1000 + 10 * i + j, 30) + part + words(2000 + 10 * i + j, 30))) for j, part in enumerate(parts)]
+    covered = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        covered.setdefault(r["id"], set()).update(range(r["first_word"], r["end_word"]))
+    expected = {3: range(30, 82), 4: range(30, 90), 5: range(30, 85)}
+    assert {i: sorted(own) for i, own in covered.items()} == {10 * i + j: list(own) for i in range(30) for j, own in expected.items()}
+
+
+def test_passages_with_one_word_on_and_on(spark):
+    tail, rows = words(60, 22), []
+    for i, n in enumerate((30, 40, 200, 45, 120)):
+        rows.append((i, " ".join(words(80 + i, 40) + ["the"] * n + (tail if i in (1, 2) else []) + words(90 + i, 40))))
+    covered = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        covered.setdefault(r["id"], set()).update(range(r["first_word"], r["end_word"]))
+    assert covered == {2: set(range(200, 262)) | covered[2], 4: set(range(40, 160))}
+
+
 def test_edited_passages_are_found(spark):
     draw, rows = random.Random(8), []
     for i in range(400):
