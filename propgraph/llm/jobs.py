@@ -1,34 +1,40 @@
 """Corpus jobs over a folder of tables, each a function of ``(spark, base_dir)``.
 
 ``base_dir`` holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``),
-``labels.parquet`` (``doc_id, quality, toxic``) and ``embeddings.parquet``
-(``vec_id, embedding``). Every job reads whole tables and whole texts.
+``labels.parquet`` (``doc_id, quality, toxic``), ``benchmark.parquet`` (``item_id, text``),
+``pages.parquet`` (``page_id, url, html``) and ``embeddings.parquet`` (``vec_id, embedding``). Every job reads whole tables and whole texts.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.llm.byte_bpe import encode_and_decode
+from propgraph.llm.fill_middle import fill_in_middle, restored_text
 from propgraph.llm.hash_shards import assign_shards
 from propgraph.llm.language_id import identify_languages
 from propgraph.llm.licenses import find_licenses
 from propgraph.llm.packing import pack_documents
 from propgraph.llm.passages import repeated_passages
 from propgraph.llm.quality import judge_quality
+from propgraph.llm.resampling import resample
 from propgraph.llm.shingle_join import shingle_classes
 from propgraph.llm.text_arrays import limit_batches
 from propgraph.llm.token_store import read_token_shards, write_token_shards
 from propgraph.llm.topk import highest_products
+from propgraph.llm.url_templates import SALTS, judge_urls
 from propgraph.session import scratch_folder
 
 #: The id that closes a document in token sequences.
 END_ID = 2
 #: How the byte-level tokenizer splits texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Sites and paths that are always blocked, and those allowed within them or elsewhere.
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
 #: Bytes of text in a shard at most.
 SHARD_BYTES = 64 << 20
 
@@ -98,3 +104,44 @@ def byte_bpe_roundtrip(spark: SparkSession, base_dir: str, tokenizers: str | Non
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return repeated_passages(_table(spark, base_dir, "documents")).withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def fill_in_middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents and the texts restored from them, as digests."""
+    made = fill_in_middle(_table(spark, base_dir, "documents"))
+    return made.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twentieth of the documents whose n-grams are most like those of the benchmark texts."""
+    drawn = resample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The verdict on the address of every page.
+
+    A page whose article is the text of a labelled document counts as labelled itself:
+    good if every such document is of quality 1 and not toxic. Texts are compared whole, by
+    their letters and digits.
+    """
+    pages = _table(spark, base_dir, "pages")
+    labels = _table(spark, base_dir, "labels").where("quality is not null")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    texts = _table(spark, base_dir, "documents").join(labels.select("doc_id", good.alias("good")), "doc_id")
+    known = texts.groupBy(_letters(F.col("text")).alias("letters")).agg(F.min("good").alias("good"))
+    known = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    article = F.regexp_extract("html", r"(?s)<article>(.*?)</article>", 1)
+    article = F.regexp_replace(article, r"(?s)<h1>.*?</h1>|<[^>]*>|&#?\w+;", "")
+    copy = F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")
+    labelled = pages.select("page_id", "url", _letters(article).alias("letters"), copy.alias("copy")).join(known, ["letters", "copy"], "left")
+    return judge_urls(labelled, F.col("good"), BLOCKED_URLS, ALLOWED_URLS).withColumnRenamed("id", "page_id")
+
+
+def _letters(text: Column) -> Column:
+    """A digest of the letters and digits of a text."""
+    return F.md5(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))

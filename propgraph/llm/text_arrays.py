@@ -22,6 +22,8 @@ BATCH_ROWS = 2000
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Bytes hashed at once, so that the hashes of a long text take no more memory than its words do.
+_BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,15 +34,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=_U))
-_powers = {_BASE: np.ones(1, _U), _BASE_INVERSE: np.ones(1, _U)}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        factors = np.full(n, base, _U)
-        factors[0] = 1
-        _powers[base] = np.cumprod(factors, dtype=_U)
-    return _powers[base][:n]
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(_BLOCK, base, _U)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=_U)
+
+
+_POWERS, _INVERSES = _powers(_BASE), _powers(_BASE_INVERSE)
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -83,11 +85,36 @@ class Words:
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span of ``data``."""
-        if not hasattr(self, "_sums"):
-            self._sums = np.zeros(len(self.data) + 1, _U)
-            np.cumsum(_BYTE_KEYS[self.data] * _power_table(_BASE, len(self.data)), out=self._sums[1:])
-        back = _power_table(_BASE_INVERSE, len(self.data) + 1)
-        return mix((self._sums[end] - self._sums[start]) * back[start] + (end - start).astype(_U) * _U(0xD6E8FEB86659FD93))
+        back = _INVERSES[start % _BLOCK]
+        if len(self.data) > _BLOCK:
+            back *= np.array([pow(_BASE_INVERSE, first, 1 << 64) for first in range(0, len(self.data) + 1, _BLOCK)], _U)[start // _BLOCK]
+        return mix((self._sums_before(end) - self._sums_before(start)) * back + (end - start).astype(_U) * _U(0xD6E8FEB86659FD93))
+
+    def _blocks(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Where each block begins, and the hash sums of all bytes before each of its places."""
+        total = _U(0)
+        for first in range(0, len(self.data), _BLOCK):
+            block = self.data[first : first + _BLOCK]
+            sums = np.full(len(block) + 1, total, _U)
+            sums[1:] += np.cumsum(_BYTE_KEYS[block] * _POWERS[: len(block)], dtype=_U) * _U(pow(_BASE, first, 1 << 64))
+            total = sums[-1]
+            yield first, sums
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        return np.concatenate([np.zeros(1, _U), *(sums[1:] for _, sums in self._blocks())])
+
+    def _sums_before(self, place: np.ndarray) -> np.ndarray:
+        """The hash sum of all bytes before each place; those of a long text are never held all at once."""
+        if len(self.data) <= 4 * RUN_BYTES:
+            return self._sums[place]
+        order = np.argsort(place, kind="stable")
+        ranked, found, done = place[order], np.zeros(len(place), _U), 0
+        for first, sums in self._blocks():
+            upto = np.searchsorted(ranked, first + len(sums), "left")
+            found[order[done:upto]] = sums[ranked[done:upto] - first]
+            done = upto
+        return found
 
     def shingles(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on; those that reach into the next text mean nothing."""
