@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +138,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         target = batch.column("target")
         for side in (0, 1):
-            for _, run in runs(batch.column("text").filter(pa.compute.equal(target, bool(side)))):
+            for _, run in runs(batch.column("text").filter(pc.equal(target, bool(side)))):
                 seen[side] += line_grams(run).corpus_counts()
     used = np.flatnonzero(seen.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0][used]), pa.array(seen[1][used])], ["bucket", "corpus", "target"])
