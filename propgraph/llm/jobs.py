@@ -131,8 +131,8 @@ def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages")
     labels = _table(spark, base_dir, "labels").where("quality is not null")
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    texts = _table(spark, base_dir, "documents").join(labels.select("doc_id", good.alias("good")), "doc_id")
-    known = texts.groupBy(_letters(F.col("text")).alias("letters")).agg(F.min("good").alias("good"))
+    texts = _table(spark, base_dir, "documents").select("doc_id", _letters(F.col("text")).alias("letters"))
+    known = texts.join(labels.select("doc_id", good.alias("good")), "doc_id").groupBy("letters").agg(F.min("good").alias("good"))
     known = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
     article = F.regexp_extract("html", r"(?s)<article>(.*?)</article>", 1)
