@@ -13,8 +13,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from propgraph.plans.ingest import report_job
-from propgraph.sources.files import read_graphml_files
-from propgraph.sources.graphml import PIECE_CHARS, GraphMLScan
+from propgraph.sources.files import scan_graphml_files
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,11 +21,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="GraphML file, folder or glob")
     parser.add_argument("output", help="base folder for the stamped result folders")
     parser.add_argument("--pattern", default="*.graphml", help="file name pattern")
-    parser.add_argument("--piece-chars", type=int, default=PIECE_CHARS, help="piece size for parallel parsing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("propgraph-report").getOrCreate()
-    docs = read_graphml_files(spark, args.input, args.pattern)
-    report_job(GraphMLScan(docs, args.piece_chars), args.output)
+    report_job(scan_graphml_files(spark, args.input, args.pattern), args.output)
 
 
 if __name__ == "__main__":

@@ -31,6 +31,7 @@ from propgraph.plans.merge import merge_current_files
 from propgraph.session import cut_lineage, scratch_folder
 from propgraph.sinks import staging as _staging
 from propgraph.sinks import text as _text
+from propgraph.sinks.graphml import export_graph
 from propgraph.sinks.snapshot import PathSnapshot
 from propgraph.sources.graphml import GraphMLScan
 from propgraph.sources.staged import read_staged_graph
@@ -326,6 +327,11 @@ def route_walks_by_path(
     return _routes.route_walks_k_stops(graph, max_stops)
 
 
+def graphml_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the staged graph as one GraphML document that the loader accepts; its nodes and edges, read back."""
+    return export_graph(_staged(spark, base_dir), out_dir or scratch_folder(spark, "graphml-export"))
+
+
 def merged_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the current delivery of every landing path into one stored graph; its vertices with their degrees."""
     return merge_current_files(_scan(spark, base_dir), out_dir or scratch_folder(spark, "merged-graph"))

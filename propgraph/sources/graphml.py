@@ -4,18 +4,23 @@ Each input row holds one whole GraphML file (``doc_id`` and ``body``). Large
 files are not parsed in one piece:
 
 1. **Cut.** The body is cut into pieces of about ``piece_chars`` characters,
-   each ending right after an element end tag (``</node>``, ``</edge>`` or
-   ``</key>``), and the pieces are spread over partitions by hash.
+   each ending right after a node or an edge, and the pieces are spread over
+   partitions by hash. Files that are read by byte ranges come in such pieces
+   (see ``sources/files.py``).
 2. **Lexical states.** A cut is only safe outside comments and CDATA. Each
    piece computes, for each state it may start in (outside, in a comment, in
    CDATA), the state it ends in; composing these small transition records per
    document (a few per megabyte of input) gives every piece's true start
    state. Pieces that start inside a comment or CDATA are merged with their
    predecessors, so every *block* starts and ends between elements.
-3. **Parse.** Each block is parsed by Spark's XML reader (``from_xml``),
+3. **Flatten.** A node or an edge may hold a graph of its own, so a block can end
+   inside open elements. Where a graph starts, the element around it is closed,
+   and where it ends, the rest of that element is opened: every node and edge
+   becomes a sibling of all others, at any depth, whatever the piece size.
+4. **Parse.** Each block is parsed by Spark's XML reader (``from_xml``),
    which decodes entities and CDATA and keeps values untrimmed. Commented-out
    markup is not an element.
-4. **Resolve keys.** Property names come from the file's ``<key>``
+5. **Resolve keys.** Property names come from the file's ``<key>``
    declarations, never from key ids. The per-document key map is joined to
    the elements on the document and a salt; a file gets one copy of its map
    per few pieces, so a small file costs one row and a huge file's elements
@@ -50,7 +55,8 @@ _OUT, _COMMENT, _CDATA = 0, 1, 2
 # A whole comment or CDATA section; the first one to start wins.
 _REGION = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _OPENER = r"(<!--|<!\[CDATA\[)"
-_CUT = r"</(?:node|edge|key)\s*>"
+# The end of a node or an edge: an end tag, or a tag that closes itself.
+ELEMENT_END = r"""</(?:node|edge)\s*>|<(?:node|edge)(?=[\s/])(?:[^>"'/]++|"[^"]*"|'[^']*')*+/>"""
 # Comments and processing instructions, or a CDATA section (group 1), in which neither counts.
 _REMARKS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
@@ -62,37 +68,32 @@ _TAIL_OK = r"</graphml\s*>\s*$"
 _BAD_REMARK = r"(?s)<!--(?:(?!--).)*+--(?!>)|^\x{FEFF}?\s+<\?xml\s"
 # The XML reader drops text that is only blanks, so every value starts with this mark while it is read.
 _MARK = "\uf8d0\uf8d1"
-_VALUE_START = r"""(?s)(<!\[CDATA\[.*?\]\]>)|(<data(?:\s(?:[^>"'/]|"[^"]*"|'[^']*')*)?>)"""
+_VALUE_START = r"""(<data(?:\s(?:[^>"'/]++|"[^"]*"|'[^']*')*+)?>)"""
+# Flat blocks hold only these elements: nodes, edges, and the rest of what surrounds a graph.
+_ELEMENT, _REST = "graph-element", "rest"
+_FLAT = (
+    (rf"<!DOCTYPE[^>]*>|</?graphml\b{_ATTRIBUTES}>", ""),
+    (r"""<graph(?:\s(?:[^>"'/]++|"[^"]*"|'[^']*')*+)?/>""", ""),
+    (rf"<graph(?:\s{_ATTRIBUTES})?>", f"<opens>1</opens></{_ELEMENT}>"),
+    (r"</graph\s*>", f"<{_ELEMENT} kind-of-element='{_REST}'>"),
+    (r"<(node|edge)(?=[\s/>])", f"<{_ELEMENT} kind-of-element='$1'"),
+    (r"</(node|edge)\s*>", f"<ends>$1</ends></{_ELEMENT}>"),
+    (_VALUE_START, f"$1{_MARK}"),
+)
 
 _DATA = T.ArrayType(T.StructType([T.StructField("_key", T.StringType()), T.StructField("_VALUE", T.StringType())]))
+_KIND = "_kind-of-element"
 _BLOCK_SCHEMA = T.StructType(
     [
         T.StructField(
-            "key",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("_id", T.StringType()),
-                        T.StructField("_for", T.StringType()),
-                        T.StructField("_attr.name", T.StringType()),
-                        T.StructField("_attr.type", T.StringType()),
-                    ]
-                )
-            ),
-        ),
-        T.StructField(
-            "node",
-            T.ArrayType(T.StructType([T.StructField("_id", T.StringType()), T.StructField("data", _DATA)])),
-        ),
-        T.StructField(
-            "edge",
+            _ELEMENT,
             T.ArrayType(
                 T.StructType(
                     [
-                        T.StructField("_id", T.StringType()),
-                        T.StructField("_source", T.StringType()),
-                        T.StructField("_target", T.StringType()),
+                        *(T.StructField(name, T.StringType()) for name in (_KIND, "_id", "_source", "_target", "opens", "ends")),
                         T.StructField("data", _DATA),
+                        T.StructField("key", T.ArrayType(T.StructType([T.StructField(f"_{name}", T.StringType()) for name in ("id", "for", "attr.name", "attr.type")]))),
+                        T.StructField(_ELEMENT, T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (_KIND, "opens")]))),
                     ]
                 )
             ),
@@ -132,7 +133,7 @@ def split_pieces(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     def cut(k: Column) -> Column:
         # One byte per character, so positions in this view are byte offsets.
         window = F.decode(F.substring(F.col("bin"), k * c + 1, c), "ISO-8859-1")
-        tag = F.regexp_extract(window, _CUT, 0)
+        tag = F.regexp_extract(window, ELEMENT_END, 0)
         return F.when(tag != F.lit(""), k * c + F.instr(window, tag) - 1 + F.length(tag))
 
     cuts = F.filter(
@@ -247,13 +248,12 @@ def piece_states(transitions: DataFrame) -> DataFrame:
     )
 
 
-def blocks(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """Element-aligned blocks of every document: ``doc_id, block, text, last, final``.
+def blocks(pieces: DataFrame) -> DataFrame:
+    """Element-aligned blocks of every document from its pieces: ``doc_id, block, text, last, final``.
 
     ``last`` marks the document's last block and ``final`` is the lexical state
     at the document's end (0 when it ends outside any comment or CDATA).
     """
-    pieces = split_pieces(docs, piece_chars)
     states = piece_states(piece_transitions(pieces))
     joined = pieces.join(states, ["doc_id", "piece"], "inner")
     single = joined.where(~F.col("merge")).select(
@@ -276,17 +276,45 @@ def blocks(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
 
 
 # ------------------------------------------------------------------- parse
+def _flattened(clean: Column) -> Column:
+    """A block's markup with its nodes and edges side by side; CDATA sections stay as they are."""
+
+    def flat(part: Column) -> Column:
+        for pattern, replacement in _FLAT:
+            part = F.regexp_replace(part, pattern, replacement)
+        return part
+
+    parts = F.split(clean, r"(?=<!\[CDATA\[)|(?<=\]\]>)")
+    return F.array_join(F.transform(parts, lambda p: F.when(p.startswith("<![CDATA["), p).otherwise(flat(p))), "")
+
+
+def _frame(element: Column) -> Column:
+    """The tags that a graph's start or end leaves of the element around it; empty for whole elements."""
+    before = F.when(element[_KIND] == _REST, F.lit("</g>")).otherwise(F.concat(F.lit("<"), element[_KIND], F.lit(">")))
+    end = F.coalesce(F.concat(F.lit("</"), element["ends"], F.lit(">")), F.lit(""))
+    after = F.when(element["opens"].isNotNull(), "<g>").otherwise("")
+    return F.when((element[_KIND] == _REST) | element["opens"].isNotNull(), F.concat(before, end, after)).otherwise("")
+
+
 def parse_blocks(block_rows: DataFrame) -> DataFrame:
-    """Parse each block with the XML reader, and count its skeleton tags.
+    """Parse each block with the XML reader, and list its skeleton tags.
 
-    Returns ``doc_id, block, last, final, x`` (the parsed struct) and the
-    block's checks: ``corrupt``, ``head_ok``, ``tail_ok`` and ``tags``, its
-    graphml and graph tags in order.
+    Returns ``doc_id, block, last, final, elements`` (the parsed nodes and edges and
+    what surrounds graphs) and the block's checks: ``corrupt``, ``head_ok``,
+    ``tail_ok``, ``tags``, its graphml and graph tags in order, and ``frame``, the tags
+    of the elements that hold a graph.
     """
     text = F.col("text")
     clean = F.col("clean")
-    content = F.regexp_replace(F.regexp_replace(clean, _SKELETON, "$1"), _VALUE_START, f"$1$2{_MARK}")
+    first = F.when(F.col("block") == 0, f"<{_ELEMENT} kind-of-element='{_REST}'>").otherwise("")
+    end = F.when(F.col("last"), f"</{_ELEMENT}>").otherwise("")
     tags = F.regexp_extract_all(clean, F.lit(_SKELETON), 2)
+    elements = F.coalesce(F.col("x")[_ELEMENT], F.array())
+    misplaced = F.exists(
+        elements,
+        lambda e: (e["ends"] != e[_KIND]) & (e[_KIND] != _REST)
+        | F.exists(F.coalesce(e[_ELEMENT], F.array()), lambda inner: (inner[_KIND] == _REST) | inner["opens"].isNotNull()),
+    )
     return (
         block_rows.withColumn("clean", F.regexp_replace(text, _REMARKS, "$1"))
         .select(
@@ -295,14 +323,16 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
             "last",
             "final",
             "n_pieces",
-            F.from_xml(F.concat(F.lit("<b>"), content, F.lit("</b>")), _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
+            F.from_xml(F.concat(F.lit("<b>"), first, _flattened(clean), end, F.lit("</b>")), _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
             F.filter(tags, lambda t: t.startswith("<graph") | t.startswith("</graph")).alias("tags"),
             F.regexp_replace(text, r"(?s)<!\[CDATA\[.*?\]\]>", "").rlike(_BAD_REMARK).alias("bad_remark"),
             F.when(F.col("block") == 0, clean.rlike(_HEAD_OK)).alias("head_ok"),
             F.when(F.col("last"), clean.rlike(_TAIL_OK)).alias("tail_ok"),
         )
-        .withColumn("corrupt", F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | F.col("bad_remark"))
-        .drop("bad_remark")
+        .withColumn("corrupt", F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | F.col("bad_remark") | F.coalesce(misplaced, F.lit(False)))
+        .withColumn("frame", F.array_join(F.transform(elements, _frame), ""))
+        .withColumn("elements", elements)
+        .drop("bad_remark", "x")
     )
 
 
@@ -329,12 +359,17 @@ def _last_of_each(props: Column) -> Column:
 class GraphMLScan:
     """The GraphML documents of ``docs`` (``doc_id`` and ``body``), read in parallel pieces.
 
+    Documents that are already in pieces come as ``pieces`` (``doc_id, piece, text``, numbered
+    from 0 in order, each ending after a node or an edge); ``docs`` then has their ``bytes``
+    instead of their bodies.
+
     Every attribute is a lazy DataFrame over the same parsed blocks; call
     ``persist`` before deriving several outputs in one job.
     """
 
-    def __init__(self, docs: DataFrame, piece_chars: int = PIECE_CHARS, key_salt: int = KEY_SALT):
+    def __init__(self, docs: DataFrame, piece_chars: int = PIECE_CHARS, key_salt: int = KEY_SALT, pieces: DataFrame | None = None):
         self.docs = docs
+        self.pieces = pieces
         self.piece_chars = piece_chars
         self.key_salt = key_salt
 
@@ -346,7 +381,9 @@ class GraphMLScan:
     # ------------------------------------------------------------ documents
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_blocks(blocks(self.docs.select("doc_id", "body"), self.piece_chars))
+        if self.pieces is not None:
+            return parse_blocks(blocks(self.pieces))
+        return parse_blocks(blocks(split_pieces(self.docs.select("doc_id", "body"), self.piece_chars)))
 
     @cached_property
     def document_checks(self) -> DataFrame:
@@ -355,15 +392,18 @@ class GraphMLScan:
         agg = p.groupBy("doc_id").agg(
             F.max(F.col("corrupt").cast("int")).alias("corrupt"),
             F.flatten(F.transform(F.array_sort(F.collect_list(F.when(F.size("tags") > 0, F.struct("block", "tags")))), lambda b: b["tags"])).alias("tags"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("frame") != "", F.struct("block", "frame")))), lambda b: b["frame"]), "").alias("frame"),
             F.max(F.col("head_ok").cast("int")).alias("head_ok"),
             F.max(F.col("tail_ok").cast("int")).alias("tail_ok"),
             F.max("final").alias("final"),
         )
         # The tags alone must nest into one graphml element; the XML reader also checks their attributes.
         skeleton = F.from_xml(F.array_join("tags", ""), "_corrupt_record string, graph array<string>", _XML_OPTIONS)
+        frame = F.from_xml(F.concat(F.lit("<b><g>"), F.col("frame"), F.lit("</b>")), "_corrupt_record string", _XML_OPTIONS)
         roots = F.size(F.filter("tags", lambda t: t.rlike(r"^<graphml\b")))
         ok = (
             (F.col("corrupt") == 0) & (roots == 1) & skeleton.isNotNull() & skeleton["_corrupt_record"].isNull()
+            & frame.isNotNull() & frame["_corrupt_record"].isNull()
             & (F.col("head_ok") == 1) & (F.col("tail_ok") == 1) & (F.col("final") == F.lit(_OUT))
         )
         docs = self.docs.select("doc_id")
@@ -397,7 +437,8 @@ class GraphMLScan:
     @cached_property
     def keys(self) -> DataFrame:
         """Key declarations of well-formed documents: ``doc_id, key_id, for_kind, attr_name, attr_type``."""
-        k = self._good_blocks.select("doc_id", F.explode("x.key").alias("k"))
+        declaring = F.filter("elements", lambda e: e["key"].isNotNull())
+        k = self._good_blocks.select("doc_id", F.explode(F.flatten(F.transform(declaring, lambda e: e["key"]))).alias("k"))
         return k.select(
             "doc_id",
             F.col("k._id").alias("key_id"),
@@ -426,18 +467,10 @@ class GraphMLScan:
         ``props`` is ``array<struct<name, type, value>>`` in file order.
         """
         b = self._good_blocks
-        nodes = b.select("doc_id", "block", "n_pieces", F.posexplode("x.node").alias("ord", "n")).select(
-            "doc_id", "block", "n_pieces", "ord", F.lit("node").alias("element"), F.col("n._id").alias("ref"),
-            F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
-            F.col("n.data").alias("data"),
-        )
-        edges = b.select("doc_id", "block", "n_pieces", F.posexplode("x.edge").alias("ord", "n")).select(
-            "doc_id", "block", "n_pieces", "ord", F.lit("edge").alias("element"), F.col("n._id").alias("ref"),
-            F.col("n._source").alias("source"), F.col("n._target").alias("target"),
-            F.col("n.data").alias("data"),
-        )
-        els = nodes.unionByName(edges).withColumn(
-            "salt", F.pmod(F.xxhash64("block", "ord", "element"), self._copies()).cast("int")
+        els = b.select("doc_id", "block", "n_pieces", F.posexplode("elements").alias("ord", "e")).where(F.col("e")[_KIND] != _REST).select(
+            "doc_id", F.col("e")[_KIND].alias("element"), F.col("e._id").alias("ref"),
+            *(F.when(F.col("e")[_KIND] == "edge", F.col(f"e._{end}")).alias(end) for end in ("source", "target")),
+            F.col("e.data").alias("data"), F.pmod(F.xxhash64("block", "ord"), self._copies()).cast("int").alias("salt"),
         )
         # Documents without any key declaration still need their elements.
         joined = els.join(self._key_maps, ["doc_id", "salt"], "left")
@@ -447,7 +480,7 @@ class GraphMLScan:
             lambda d: F.struct(
                 F.coalesce(km[d["_key"]]["attr_name"], d["_key"]).alias("name"),
                 F.coalesce(km[d["_key"]]["attr_type"], F.lit("string")).alias("type"),
-                F.replace(F.coalesce(d["_VALUE"], F.lit("")), F.lit(_MARK), F.lit("")).alias("value"),
+                F.regexp_replace(F.coalesce(d["_VALUE"], F.lit("")), f"^{_MARK}", "").alias("value"),
             ),
         )
         return joined.select("doc_id", "salt", "element", "ref", "source", "target", props.alias("props"))
@@ -590,11 +623,12 @@ class GraphMLScan:
     @cached_property
     def element_counts(self) -> DataFrame:
         """Per well-formed document: ``nodes``, ``edges`` and ``bytes`` (UTF-8 length of the body)."""
-        p = self._good_blocks.groupBy("doc_id").agg(
-            F.sum(F.coalesce(F.size("x.node"), F.lit(0)).cast("bigint")).alias("nodes"),
-            F.sum(F.coalesce(F.size("x.edge"), F.lit(0)).cast("bigint")).alias("edges"),
-        )
-        sizes = self.docs.select("doc_id", F.octet_length("body").cast("bigint").alias("bytes"))
+        def count(kind: str) -> Column:
+            return F.sum(F.size(F.filter("elements", lambda e: e[_KIND] == kind)).cast("bigint"))
+
+        p = self._good_blocks.groupBy("doc_id").agg(count("node").alias("nodes"), count("edge").alias("edges"))
+        size = F.octet_length("body") if self.pieces is None else F.col("bytes")
+        sizes = self.docs.select("doc_id", size.cast("bigint").alias("bytes"))
         return p.join(sizes, "doc_id").select("doc_id", "nodes", "edges", "bytes")
 
     _STAGES = {

@@ -48,10 +48,12 @@ def read(doc_id: int, body: str) -> dict:
             if kid is not None and kid not in keys:
                 keys[kid] = (k.get("attr.name"), k.get("attr.type"))
     nodes, edges = [], []
-    for el in (e for g in graphs for e in g):
+    found = [e for g in graphs for e in g]
+    for el in found:  # grows by the elements of graphs inside nodes and edges
         kind = _local(el.tag)
         if kind not in ("node", "edge"):
             continue
+        found += [e for g in el if _local(g.tag) == "graph" for e in g]
         props = []
         for d in el:
             if _local(d.tag) != "data" or d.get("key") is None:

@@ -4,10 +4,12 @@ import os
 import subprocess
 import sys
 
+import graphml_brute as brute
+import pytest
 from helpers import bag
 from propgraph import cli
 from propgraph.plans.ingest import report_lines
-from propgraph.sources.files import read_graphml_files
+from propgraph.sources.files import read_graphml_files, scan_graphml_files
 from propgraph.sources.graphml import GraphMLScan
 from test_graphml import DOCS
 
@@ -28,6 +30,58 @@ def test_files_read_whole_and_exact(spark, scratch):
     assert docs.select("doc_id").distinct().count() == 4
 
 
+@pytest.fixture()
+def range_bytes(spark):
+    """Set the size of the byte ranges that files are read by."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {name: spark.conf.get(name) for name in names}
+
+    def set_to(size):
+        for name in names:
+            spark.conf.set(name, size)
+
+    yield set_to
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("size, piece_records", [(1 << 27, 1 << 15), (997, 7), (120, 1), (5000, 40)])
+def test_files_read_by_byte_ranges_equal_whole_files(spark, scratch, range_bytes, size, piece_records):
+    write_files(scratch, DOCS)
+    # Made-up ends of files: a stray opening sign and a missing closing one; and an empty file, which readers skip.
+    for name, text in (("stray", DOCS[1].strip() + "<"), ("open", DOCS[1].strip()[:-1]), ("closed", DOCS[1].strip()), ("empty", "")):
+        with open(f"{scratch}/in/{name}.graphml", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    range_bytes(size)
+    scan = scan_graphml_files(spark, f"{scratch}/in", piece_records=piece_records).materialize("elements")
+    paths = {r.doc_id: r.path.removeprefix("file:") for r in scan.docs.collect()}
+    assert len(paths) == len(DOCS) + 3
+    elements, counts, bad = [], [], set()
+    for doc_id, path in paths.items():
+        with open(path, encoding="utf-8", newline="") as file:
+            read = brute.read(doc_id, file.read())
+        elements += read["elements"]
+        counts += [read["counts"]] if read["well_formed"] else []
+        bad |= set() if read["well_formed"] else {doc_id}
+    found = [(r.doc_id, r.element, r.ref, r.source, r.target, tuple(sorted(r.props.items()))) for r in scan.element_maps.collect()]
+    assert bag(found) == bag(elements)
+    assert bag(scan.element_counts.collect()) == bag(counts)
+    assert {r.doc_id for r in scan.violations.where("rule = 'malformed'").collect()} == bad
+
+
+def test_one_file_is_read_by_several_tasks(spark, scratch, range_bytes):
+    os.makedirs(f"{scratch}/in")
+    nodes = "".join(f"<node id='{i}'><data key='code'>{'x' * (i % 50)}</data></node><edge source='{i}' target='0'/>" for i in range(20_000))
+    with open(f"{scratch}/in/large.graphml", "w") as file:
+        file.write(f"<graphml><graph>{nodes}</graph></graphml>")
+    range_bytes(200_000)
+    scan = scan_graphml_files(spark, f"{scratch}/in", piece_records=2000)
+    sizes = [r.n for r in scan.pieces.selectExpr("length(text) as n").collect()]
+    assert len(sizes) > 20 and max(sizes) < 100_000
+    (counts,) = scan.element_counts.collect()
+    assert (counts.nodes, counts.edges, counts.bytes) == (20_000, 20_000, os.path.getsize(f"{scratch}/in/large.graphml"))
+
+
 def test_command_line_report(spark, scratch):
     write_files(scratch, [1, 3, 12])
     cli.main([f"{scratch}/in", f"{scratch}/out"])

@@ -56,6 +56,14 @@ BASE = [node(0, airport_props("SEA", 47, -122)), node(2, airport_props("B", -1,
         node(3, airport_props("C", -33, -84)), node(4, airport_props("D", -3, -72)),
         node(5, airport_props("E", -93, 4)), edge(8, 2, 0), edge(9, 3, 0), edge(10, 4, 5), edge(11, 5, 0)]
 
+
+
+def country(i, code, inside=None):
+    """A node, with a graph inside it if there are elements for one."""
+    whole = node(i, [("type", "country"), ("code", code), ("desc", "x")])
+    return whole if inside is None else whole.replace("</node>", f"<graph id='in{i}'>{inside}</graph></node>")
+
+
 # Made-up documents for the test, each exercising one case.
 DOCS = {
     1: document(BASE),
@@ -89,6 +97,14 @@ DOCS = {
     21: document([node("01", airport_props("A", 1, 1)), node("+1", airport_props("B", 1, 1)), edge(2, 1, "001")]),
     22: document([node(1, airport_props("A", 1, 1, elev="abc")), node(2, [("type", "country"), ("code", "C"), ("desc", "x"), ("elev", "abc")])],
                  key_decls().replace("attr.name='elev' attr.type='int'", "attr.name='elev' attr.type='string'")),
+    23: document(BASE + [country(60, "A", country(61, "B", country(62, "C") + edge(70, 62, 60)) + edge(71, 61, 62)), edge(72, 60, 62),
+                         edge(73, 60, 61).replace("</edge>", f"<graph>{country(63, 'D')}</graph></edge>"), country(64, "E", "")]),
+    24: document([country(60, "A", country(61, "B")).replace("</graph></node>", "</node></graph>")]),
+    25: document([country(60, "A", country(61, "B")).replace("</graph></node>", "</graph></edge>")]),
+    26: document([country(60, "A", country(61, "B") + "<!-- </graph> -->").replace("<data key='desc'>x", "<data key='desc'><![CDATA[</graph><node>]]>")]),
+    27: document([country(60, "A")[:-7] + "</graph></node>", country(61, "B")]),
+    28: document(["<node id='60'><graph/></node>", "<edge source='60' target='60'></node>"]),
+    29: document(["<node id='60'><graph id='a'><node id='61'/><node id='62'/></graph></node>", "<edge source='60' target='61'/>"]),
 }
 
 
