@@ -22,12 +22,16 @@ FIRST_DEPTH = 64
 
 
 class SortedLists:
-    """A block of integer vectors with one sorted list per dimension."""
+    """A block of integer vectors with one sorted list per dimension.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    Queries may have components up to ``largest_asked``; products are added in the
+    narrowest type that holds every sum exactly.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, largest_asked: int):
         self.ids = ids
-        largest = float(np.abs(vectors).max(initial=0))
-        exact = np.float32 if largest**2 * vectors.shape[1] < 1 << 24 else np.float64 if largest**2 * vectors.shape[1] < 1 << 53 else np.int64
+        largest = int(np.abs(vectors).max(initial=0)) * largest_asked * vectors.shape[1]
+        exact = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
         self.vectors = vectors.astype(exact)
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors.T, self.order, axis=1)
@@ -134,7 +138,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
                 width = max(pair["v_width"], pair["q_width"], 1)
                 v_rows, v_ids, block = _unpack(pair, "v", width)
                 q_rows, q_ids, asked = _unpack(pair, "q", width)
-                lists, own = SortedLists(v_ids, block), {r: j for j, r in enumerate(v_rows.tolist())}
+                lists, own = SortedLists(v_ids, block, int(np.abs(asked).max(initial=0))), {r: j for j, r in enumerate(v_rows.tolist())}
                 found = [lists.search(q, k, own.get(r)) for r, q in zip(q_rows.tolist(), asked, strict=True)]
                 often = [len(r) for r, _ in found]
                 met = np.concatenate([r for r, _ in found])

@@ -13,6 +13,7 @@ from propgraph.llm.hash_shards import assign_shards
 from propgraph.llm.language_id import identify_languages
 from propgraph.llm.licenses import TEMPLATES, find_licenses
 from propgraph.llm.quality import judge_quality, text_counts
+from propgraph.llm import topk
 from propgraph.llm.topk import highest_products
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -127,3 +128,19 @@ def test_highest_products(spark):
             expected += [(name, r + 1, i, -score) for r, (score, i) in enumerate(ranked)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert highest_products(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_highest_products_of_very_unequal_vectors(spark, monkeypatch):
+    """Several blocks, and queries a thousand times longer than most vectors."""
+    monkeypatch.setattr(topk, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(topk, "BLOCK_QUERIES", 10)
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(600, 24)) * 1000.0 ** draw.integers(0, 3, (600, 1))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = highest_products(frame, F.col("vec_id") % 20 == 0).collect()
+    whole = np.floor(64 * vectors).astype(np.int64)
+    expected = []
+    for q in range(0, 600, 20):
+        best = sorted((-int(whole[q] @ whole[v]), v) for v in range(600) if v != q)[:20]
+        expected += [(q, rank, v, -score) for rank, (score, v) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in found) == expected
