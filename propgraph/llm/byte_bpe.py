@@ -79,12 +79,14 @@ LONG_WORD = 256
 DECODE_SQL = """
 SELECT row, list(bytes ORDER BY pos) AS bytes FROM ids JOIN vocabulary USING (token) GROUP BY row ORDER BY row
 """
-#: Words that one recursive query encodes.
-WORDS_AT_ONCE = 50_000
-#: Distinct stretches of text that a worker remembers.
+#: Words that one recursive query encodes, and stretches that are split into words at once.
+WORDS_AT_ONCE = 25_000
+#: Distinct stretches of text that a worker remembers, in some 20 bytes each.
 REMEMBERED = 1_500_000
+#: Distinct words that it remembers, in some 200 bytes each.
+REMEMBERED_WORDS = 250_000
 #: Text that is encoded at once.
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 22
 #: White space outside ASCII; texts with any are not cut into stretches.
 _WIDE_BLANK = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -95,7 +97,7 @@ class ByteBPE:
     def __init__(self, ranks: str, pattern: str):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.pattern = regex.compile(pattern)
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges, strict=True)) if merges else [pa.array([], pa.int32())] * 3
         self._table("merges", first=first, second=second, merged=merged)
@@ -127,14 +129,17 @@ class ByteBPE:
             self.words.update((w, flat[a:b].tobytes()) for w, a, b in zip(some, at[:-1], at[1:], strict=True))
 
     def _encode_stretches(self, stretches: pa.Array) -> list[bytes]:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        split = [[w.encode() for w in self.pattern.findall(s.decode())] for s in stretches.to_pylist()]
-        new = {w for words in split for w in words if w not in self.words}
-        self.words.update((w, self.ranks[w].to_bytes(4, "little")) for w in new if w in self.ranks)
-        self._learn([w for w in new if w not in self.ranks and len(w) < LONG_WORD], CONTRACT_SQL)
-        self._learn([w for w in new if w not in self.ranks and len(w) >= LONG_WORD], CONTRACT_LONG_SQL)
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        codes: list[bytes] = []
+        for first in range(0, len(stretches), WORDS_AT_ONCE):
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+            split = [[w.encode() for w in self.pattern.findall(s.decode())] for s in stretches.slice(first, WORDS_AT_ONCE).to_pylist()]
+            new = {w for words in split for w in words if w not in self.words}
+            self.words.update((w, self.ranks[w].to_bytes(4, "little")) for w in new if w in self.ranks)
+            self._learn([w for w in new if w not in self.ranks and len(w) < LONG_WORD], CONTRACT_SQL)
+            self._learn([w for w in new if w not in self.ranks and len(w) >= LONG_WORD], CONTRACT_LONG_SQL)
+            codes += [b"".join([self.words[w] for w in words]) for words in split]
+        return codes
 
     def _decode_stretches(self, stretches: pa.Array) -> list[bytes]:
         """The bytes of stretches of ids, each given as unsigned 32-bit integers."""
