@@ -144,8 +144,14 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(name, BATCH_ROWS)
 
 
+def release_unused() -> None:
+    """Give memory that Arrow keeps from earlier batches back to the system, as workers live for many jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in runs of about ``limit`` bytes, each with its first row number; null reads as empty."""
+    release_unused()
     binary = pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()
     first, run, size = 0, [], 0
     for start in range(0, len(texts), 100):

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from propgraph.llm.text_arrays import release_unused
+
 #: Distinct words a worker remembers; beyond that it starts afresh.
 REMEMBERED = 600_000
 #: Letters of one word, then punctuation: the tokenizer makes exactly these two parts of it.
@@ -111,3 +113,4 @@ def encode_words(texts: pa.Array, tokenizer_json: str, end_id: int, run: int = 5
         start = at[own - own[0]]
         ids = np.insert(codes, start[1:], end_id)
         yield first, ids, start + np.arange(len(start))
+    release_unused()
