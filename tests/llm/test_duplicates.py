@@ -173,3 +173,15 @@ def test_passages_of_odd_documents(spark):
     assert repeated_passages(no_documents(spark)).count() == 0
     left = {r["doc_id"]: r["text"] for r in without_repeats(docs).collect()}
     assert 2 not in left and left[10] == " ".join(words(3, 80)) + "  " + " ".join(words(4, 80)) and left[4] is None and left[5] == "" and None in left
+
+
+def test_a_common_line_does_not_hide_edited_passages(spark):
+    """Thirty words that every document has: only those with a whole passage in common are linked, however many share the line."""
+    line = words(90, 30)
+    shared = {i: words(1000 + i // 2, 24) for i in range(40)}
+    rows = []
+    for i in range(400):
+        after = ["edited%d" % i, *shared[i]] if i in shared else []
+        rows.append((i, " ".join([*words(2000 + i, 40), *line, *after, *words(3000 + i, 40)])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["id"], r["first_id"]) for r in found} == {(i + 1, i) for i in range(0, 40, 2)}
