@@ -22,6 +22,7 @@ from propgraph.operators.projection import (
     require_no_violations,
     vertex_kind_projection as _vertex_kind_projection,
 )
+from propgraph.plans import countries as _countries
 from propgraph.plans import elevations as _elev
 from propgraph.plans import network as _network
 from propgraph.plans import routes as _routes
@@ -177,6 +178,11 @@ def airport_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return _network.airport_scores(_staged(spark, base_dir))
 
 
+def country_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct routes, one-stop connections and stopovers between each pair of countries."""
+    return _countries.country_connections(_staged(spark, base_dir))
+
+
 # --------------------------------------------------------------- elevations
 def elevations_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The elevation question, with each list flattened to comma-joined text."""

@@ -1,6 +1,7 @@
 """Graph operators: subgraphs, pattern matching and per-kind projections."""
 
 from propgraph.operators.graph import PropertyGraph
+from propgraph.operators.pattern_counts import count_matches
 from propgraph.operators.projection import (
     edge_label_projection,
     required_properties,
@@ -10,6 +11,7 @@ from propgraph.operators.projection import (
 
 __all__ = [
     "PropertyGraph",
+    "count_matches",
     "edge_label_projection",
     "required_properties",
     "require_no_violations",
