@@ -20,7 +20,11 @@ from propgraph.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; those without a letter go.
+
+    The languages are learned from the documents that carry a label. Where none
+    does, no language can be told and every document goes.
+    """
     limit_batches(spark)
     model = fit_language_model(docs)
     return docs.where(language_column(F.col("text"), model)["lang_pred"] != UNDETERMINED)
