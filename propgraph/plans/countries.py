@@ -54,14 +54,20 @@ def country_connections(graph: PropertyGraph) -> DataFrame:
     owners = [("a", "a_has", "origin"), ("b", "b_has", "target")]
 
     direct = count_matches(network, [*owners, ("origin", "flight", "target")], ends, where)
-    by_stopover = count_matches(
-        network,
-        [*owners, ("origin", "flight", "stopover"), ("stopover", "onward", "target")],
-        ends | {"stopover_id": "stopover.id"},
-        where | {"stopover": "type = 'airport'", "onward": "kind = 'route'"},
+    # Each half of a connection is counted on its own, so that no row per connection and stopover is shuffled.
+    where |= {"stopover": "type = 'airport'", "onward": "kind = 'route'"}
+    halves = (
+        ([owners[0], ("origin", "flight", "stopover")], {"from_id": "a.id", "from_code": "a.code", "stopover_id": "stopover.id"}),
+        ([owners[1], ("stopover", "onward", "target")], {"to_id": "b.id", "to_code": "b.code", "stopover_id": "onward.src"}),
     )
+    arriving, leaving = (
+        count_matches(network, pattern, by, {name: test for name, test in where.items() if any(name in part for part in pattern)})
+        for pattern, by in halves
+    )
+    connections = arriving.join(leaving.withColumnRenamed("matches", "onward"), "stopover_id").groupBy(*ends)
+    one_stop = connections.agg(F.sum(F.col("matches") * F.col("onward")).alias("one_stop"), F.count("*").alias("stopovers"))
     none = F.lit(0).cast("bigint")
     both = direct.select(*ends, F.col("matches").alias("direct"), none.alias("one_stop"), none.alias("stopovers")).unionByName(
-        by_stopover.select(*ends, none.alias("direct"), F.col("matches").alias("one_stop"), F.lit(1).cast("bigint").alias("stopovers"))
+        one_stop.select(*ends, none.alias("direct"), "one_stop", "stopovers")
     )
     return both.groupBy(*ends).agg(*(F.sum(c).alias(c) for c in ("direct", "one_stop", "stopovers")))

@@ -97,3 +97,10 @@ def test_airports_of_two_countries_and_none(spark):
     edges += [(10, 12, "route", 1), (12, 11, "route", 1), (12, 11, "route", 2), (11, 11, "route", 0)]
     found = countries.country_connections(graph(spark, vertices, edges))
     assert bag(found.collect()) == bag([(1, "US", 2, "FR", 0, 2, 1), (2, "FR", 2, "FR", 1, 3, 2)])
+
+
+def test_connections_are_added_up_without_a_group_per_stopover(spark):
+    g = graph(spark, [place(1, "country", "US", "x"), airport(10, "A", 1, 1)], [(1, 10, "contains", None), (10, 10, "route", 1)])
+    plan = countries.country_connections(g)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("from_id" in keys and "to_id" in keys and "stopover_id" in keys for keys in groups)
