@@ -109,7 +109,8 @@ class PropertyGraph:
                     if end == src and end == dst and field == "dst":
                         out = out.where(F.col(f"{name}.src") == F.col(f"{name}.dst"))
                     continue
-                out = _join(out, vertex(end), [(F.col(f"{name}.{field}"), F.col(f"{end}.id"))], scope)
+                # Hashing the vertices spares sorting the edges, of which a hub may have a large share.
+                out = _join(out, vertex(end).hint("shuffle_hash"), [(F.col(f"{name}.{field}"), F.col(f"{end}.id"))], scope)
                 bound.add(end)
         return out
 

@@ -231,3 +231,18 @@ def test_cycles_and_self_loops_in_patterns(spark, edges):
     assert got == exp
     loops = bag(g.match([("a", "e", "a")]).select("a.id", "e.label").collect())
     assert loops == collections.Counter((s, lab) for s, d, lab, _ in edges if s == d)
+
+
+def plan_without_broadcasts(spark, capsys, rows):
+    """The plan of ``rows()`` as for vertices too many to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows().explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return capsys.readouterr().out
+
+
+def test_one_stop_routes_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
+    plan = plan_without_broadcasts(spark, capsys, lambda: routes.routes_one_stop(route_graph(spark)))
+    assert plan.count("ShuffledHashJoin") == 2  # the stopovers and the origins
