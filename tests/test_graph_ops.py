@@ -246,3 +246,8 @@ def plan_without_broadcasts(spark, capsys, rows):
 def test_one_stop_routes_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
     plan = plan_without_broadcasts(spark, capsys, lambda: routes.routes_one_stop(route_graph(spark)))
     assert plan.count("ShuffledHashJoin") == 2  # the stopovers and the origins
+
+
+def test_routes_up_to_one_stop_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
+    plan = plan_without_broadcasts(spark, capsys, lambda: routes.routes_to(route_graph(spark)))
+    assert plan.count("ShuffledHashJoin") == 3  # origins of direct routes, stopovers, and their origins
