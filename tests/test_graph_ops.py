@@ -10,6 +10,7 @@ from helpers import bag
 from propgraph.operators.graph import PropertyGraph
 from propgraph.plans import elevations, routes, structure
 from propgraph.schemas import EDGE_SCHEMA, VERTEX_SCHEMA
+from propgraph.sinks import text
 
 
 def airport(i, code, lat, lon, elev=100, country="US"):
@@ -251,3 +252,8 @@ def test_one_stop_routes_of_a_hub_are_not_sorted_to_find_airports(spark, capsys)
 def test_routes_up_to_one_stop_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
     plan = plan_without_broadcasts(spark, capsys, lambda: routes.routes_to(route_graph(spark)))
     assert plan.count("ShuffledHashJoin") == 3  # origins of direct routes, stopovers, and their origins
+
+
+def test_saved_route_lines_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
+    plan = plan_without_broadcasts(spark, capsys, lambda: text.route_lines(routes.routes_to(route_graph(spark))))
+    assert plan.count("ShuffledHashJoin") == 3
