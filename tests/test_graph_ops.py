@@ -257,3 +257,8 @@ def test_routes_up_to_one_stop_of_a_hub_are_not_sorted_to_find_airports(spark, c
 def test_saved_route_lines_of_a_hub_are_not_sorted_to_find_airports(spark, capsys):
     plan = plan_without_broadcasts(spark, capsys, lambda: text.route_lines(routes.routes_to(route_graph(spark))))
     assert plan.count("ShuffledHashJoin") == 3
+
+
+def test_one_hop_pattern_sorts_no_edges(spark, capsys):
+    plan = plan_without_broadcasts(spark, capsys, lambda: structure.one_hop(route_graph(spark)))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
