@@ -57,7 +57,7 @@ def converging_from(graph: PropertyGraph, kind: str = "continent") -> DataFrame:
 
 # Edge counts by label and endpoint kinds, written against the two views.
 EDGE_KINDS_VIEW_SQL = """
-SELECT e.label, s.type AS src_type, t.type AS dst_type, COUNT(*) AS edges
+SELECT /*+ SHUFFLE_HASH(s, t) */ e.label, s.type AS src_type, t.type AS dst_type, COUNT(*) AS edges
 FROM edges e JOIN vertices s ON s.id = e.src JOIN vertices t ON t.id = e.dst
 GROUP BY e.label, s.type, t.type
 """

@@ -262,3 +262,8 @@ def test_saved_route_lines_of_a_hub_are_not_sorted_to_find_airports(spark, capsy
 def test_one_hop_pattern_sorts_no_edges(spark, capsys):
     plan = plan_without_broadcasts(spark, capsys, lambda: structure.one_hop(route_graph(spark)))
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+def test_counting_edge_kinds_by_sql_sorts_no_edges(spark, capsys):
+    plan = plan_without_broadcasts(spark, capsys, lambda: structure.edge_kinds_via_views(spark, route_graph(spark)))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
