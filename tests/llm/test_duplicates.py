@@ -185,3 +185,16 @@ def test_a_common_line_does_not_hide_edited_passages(spark):
         rows.append((i, " ".join([*words(2000 + i, 40), *line, *after, *words(3000 + i, 40)])))
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["id"], r["first_id"]) for r in found} == {(i + 1, i) for i in range(0, 40, 2)}
+
+
+def test_edited_passages_are_found_past_documents_with_a_part_of_them(spark):
+    """Earlier documents have one half of a passage and a part of the other near it; only a later one has the whole."""
+    rows = []
+    for i in range(10):
+        left, right = words(4000 + i, 30), words(4100 + i, 30)
+        pieces = [slice(a, a + 16) for a in (0, 3, 6, 9, 12, 14)]
+        parts = [p for piece in pieces for p in ([*left, "other", "words", *right[piece]], [*left[piece], "other", "words", *right])]
+        parts += [left + right, [*left[:-1], "edited", *right]]
+        rows += [(20 * i + j, " ".join(words(5000 + 20 * i + j, 40) + part + words(6000 + 20 * i + j, 40))) for j, part in enumerate(parts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["id"], r["first_id"]) for r in found} == {(20 * i + 13, 20 * i + 12) for i in range(10)}
