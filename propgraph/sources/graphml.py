graphml_ingest: search each piece of a GraphML file with fewer and faster patterns

Symptom: graphml_ingest spends most of its CPU time on searching text, not on parsing XML.
Evidence: 60 of about 100 CPU seconds went to two stages, the one that finds comments and CDATA sections and the one that parses. Their patterns began with alternatives, which the regex engine tries at every character, and the search for open comments ran twice for each state.
Fix: Patterns begin with fixed text or a look at it, each state takes one search, and first pieces have only the state they start in. Markup is split at the starts of CDATA sections, so "]]>" in a quoted attribute no longer makes a file malformed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1712 -> 1176 s, shuffle 0.85 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.83 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 7406 -> 4621 s, shuffle 11.45 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.30 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1642 -> 1193 s, shuffle 0.85 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.83 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -52,33 +52,38 @@ PIECES_PER_KEY_COPY = 8
 KEY_SALT = 1024
 
 _OUT, _COMMENT, _CDATA = 0, 1, 2
+# Patterns run over whole pieces. The regex engine skips fast to a pattern's first characters only
+# if all of its alternatives share them, so each pattern starts with fixed text or with a look at it.
 # A whole comment or CDATA section; the first one to start wins.
-_REGION = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-_OPENER = r"(<!--|<!\[CDATA\[)"
+_REGION = r"(?s)<!(?:--.*?-->|\[CDATA\[.*?\]\]>)"
+_OPENER = r"<!(?:--|\[CDATA\[)"
 # The end of a node or an edge: an end tag, or a tag that closes itself.
 ELEMENT_END = r"""</(?:node|edge)\s*>|<(?:node|edge)(?=[\s/])(?:[^>"'/]++|"[^"]*"|'[^']*')*+/>"""
 # Comments and processing instructions, or a CDATA section (group 1), in which neither counts.
-_REMARKS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
+_REMARKS = r"(?s)(?=<[!?])(?:(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>)"
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 # Document skeleton outside elements (group 2): doctype, graphml and graph tags.
-_SKELETON = rf"(?s)(<!\[CDATA\[.*?\]\]>)|(<!DOCTYPE[^>]*>|</?graph(?:ml)?\b{_ATTRIBUTES}>)"
+_SKELETON = rf"(?s)(?=<(?:!|/?g))(?:(<!\[CDATA\[.*?\]\]>)|(<!DOCTYPE[^>]*>|</?graph(?:ml)?\b{_ATTRIBUTES}>))"
 _HEAD_OK = r"(?s)^\x{FEFF}?\s*(<!DOCTYPE[^>]*>)?\s*<graphml[\s>/]"
 _TAIL_OK = r"</graphml\s*>\s*$"
 # Two hyphens inside a comment, and a declaration after blanks, are not well formed.
-_BAD_REMARK = r"(?s)<!--(?:(?!--).)*+--(?!>)|^\x{FEFF}?\s+<\?xml\s"
-# The XML reader drops text that is only blanks, so every value starts with this mark while it is read.
+_BAD_COMMENT = r"(?s)<!--(?:(?!--).)*+--(?!>)"
+_BAD_DECLARATION = r"^\x{FEFF}?\s+<\?xml\s"
+# The XML reader drops text that is only blanks, so while it is read, every value that may be blank starts with this mark.
 _MARK = "\uf8d0\uf8d1"
-_VALUE_START = r"""(<data(?:\s(?:[^>"'/]++|"[^"]*"|'[^']*')*+)?>)"""
+_VALUE_START = r"""<data(?:\s(?:[^>"'/]++|"[^"]*"|'[^']*')*+)?>(?![\w+-])"""
 # Flat blocks hold only these elements: nodes, edges, and the rest of what surrounds a graph.
 _ELEMENT, _REST = "graph-element", "rest"
 _FLAT = (
-    (rf"<!DOCTYPE[^>]*>|</?graphml\b{_ATTRIBUTES}>", ""),
+    (r"<!DOCTYPE[^>]*>", ""),
+    (rf"<graphml\b{_ATTRIBUTES}>", ""),
+    (rf"</graphml\b{_ATTRIBUTES}>", ""),
     (r"""<graph(?:\s(?:[^>"'/]++|"[^"]*"|'[^']*')*+)?/>""", ""),
     (rf"<graph(?:\s{_ATTRIBUTES})?>", f"<opens>1</opens></{_ELEMENT}>"),
     (r"</graph\s*>", f"<{_ELEMENT} kind-of-element='{_REST}'>"),
-    (r"<(node|edge)(?=[\s/>])", f"<{_ELEMENT} kind-of-element='$1'"),
-    (r"</(node|edge)\s*>", f"<ends>$1</ends></{_ELEMENT}>"),
-    (_VALUE_START, f"$1{_MARK}"),
+    *((rf"<{kind}(?=[\s/>])", f"<{_ELEMENT} kind-of-element='{kind}'") for kind in ("node", "edge")),
+    *((rf"</{kind}\s*>", f"<ends>{kind}</ends></{_ELEMENT}>") for kind in ("node", "edge")),
+    (_VALUE_START, f"$0{_MARK}"),
 )
 
 _DATA = T.ArrayType(T.StructType([T.StructField("_key", T.StringType()), T.StructField("_VALUE", T.StringType())]))
@@ -165,11 +170,10 @@ def split_pieces(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
 
 
 def _end_from_out(text: Column) -> Column:
-    stripped = F.regexp_replace(text, _REGION, " ")
-    opener = F.regexp_extract(stripped, _OPENER, 1)
-    return F.when(opener == F.lit("<!--"), F.lit(_COMMENT)).when(opener == F.lit("<![CDATA["), F.lit(_CDATA)).otherwise(
-        F.lit(_OUT)
-    )
+    opener = F.regexp_extract(F.regexp_replace(text, _REGION, " "), _OPENER, 0)
+    # The place in this list is the state: 1 in a comment, 2 in CDATA, 0 if nothing is left open.
+    state = F.array_position(F.array(F.lit("<!--"), F.lit("<![CDATA[")), opener).cast("int")
+    return F.coalesce(state, F.lit(_OUT))
 
 
 def _end_from(text: Column, closer: str, state: int) -> Column:
@@ -178,14 +182,18 @@ def _end_from(text: Column, closer: str, state: int) -> Column:
 
 
 def piece_transitions(pieces: DataFrame) -> DataFrame:
-    """For each piece, its end state when it starts outside, in a comment, or in CDATA."""
+    """For each piece, its end state when it starts outside, in a comment, or in CDATA.
+
+    The first piece of a document always starts outside and has only that one.
+    """
     t = F.col("text")
+    later = F.col("piece") > 0
     return pieces.select(
         "doc_id",
         "piece",
         _end_from_out(t).alias("e0"),
-        _end_from(t, "-->", _COMMENT).alias("e1"),
-        _end_from(t, "]]>", _CDATA).alias("e2"),
+        F.when(later, _end_from(t, "-->", _COMMENT)).alias("e1"),
+        F.when(later, _end_from(t, "]]>", _CDATA)).alias("e2"),
     )
 
 
@@ -284,8 +292,13 @@ def _flattened(clean: Column) -> Column:
             part = F.regexp_replace(part, pattern, replacement)
         return part
 
-    parts = F.split(clean, r"(?=<!\[CDATA\[)|(?<=\]\]>)")
-    return F.array_join(F.transform(parts, lambda p: F.when(p.startswith("<![CDATA["), p).otherwise(flat(p))), "")
+    def section(part: Column, i: Column) -> Column:
+        # Every part but the first begins inside a CDATA section and has its end, if it ends there.
+        end = F.instr(part, "]]>")
+        data = F.when(i == 0, 0).when(end == 0, F.length(part)).otherwise(end + 2)
+        return F.concat(F.when(i == 0, "").otherwise("<![CDATA["), F.left(part, data), flat(F.substr(part, data + 1)))
+
+    return F.array_join(F.transform(F.split(clean, r"<!\[CDATA\["), section), "")
 
 
 def _frame(element: Column) -> Column:
@@ -317,6 +330,7 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
     )
     return (
         block_rows.withColumn("clean", F.regexp_replace(text, _REMARKS, "$1"))
+        .withColumn("plain", F.regexp_replace(text, r"(?s)<!\[CDATA\[.*?\]\]>", ""))
         .select(
             "doc_id",
             "block",
@@ -325,7 +339,7 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
             "n_pieces",
             F.from_xml(F.concat(F.lit("<b>"), first, _flattened(clean), end, F.lit("</b>")), _BLOCK_SCHEMA, _XML_OPTIONS).alias("x"),
             F.filter(tags, lambda t: t.startswith("<graph") | t.startswith("</graph")).alias("tags"),
-            F.regexp_replace(text, r"(?s)<!\[CDATA\[.*?\]\]>", "").rlike(_BAD_REMARK).alias("bad_remark"),
+            (F.col("plain").rlike(_BAD_COMMENT) | F.col("plain").rlike(_BAD_DECLARATION)).alias("bad_remark"),
             F.when(F.col("block") == 0, clean.rlike(_HEAD_OK)).alias("head_ok"),
             F.when(F.col("last"), clean.rlike(_TAIL_OK)).alias("tail_ok"),
         )

@@ -11,7 +11,7 @@ from conftest import data_dir
 from helpers import bag
 from propgraph import jobs
 from propgraph.plans import ingest
-from propgraph.sources.graphml import GraphMLScan
+from propgraph.sources.graphml import GraphMLScan, piece_transitions
 
 KEYS = [("type", "node", "string"), ("code", "node", "string"), ("icao", "node", "string"),
         ("desc", "node", "string"), ("region", "node", "string"), ("runways", "node", "int"),
@@ -105,6 +105,9 @@ DOCS = {
     27: document([country(60, "A")[:-7] + "</graph></node>", country(61, "B")]),
     28: document(["<node id='60'><graph/></node>", "<edge source='60' target='60'></node>"]),
     29: document(["<node id='60'><graph id='a'><node id='61'/><node id='62'/></graph></node>", "<edge source='60' target='61'/>"]),
+    # Ends of CDATA sections where none is open, and sections that hold the start of another.
+    30: document([node(60, [("type", "country"), ("code", "<![CDATA[a <![CDATA[ </node>]]>b"), ("desc", "<![CDATA[ ]]> <![CDATA[]]>")]),
+                  node(61, [("type", " country"), ("code", "&#32;"), ("desc", "\u2003")])]).replace("<graph id='g'", "<graph id='g]]>g'"),
 }
 
 
@@ -212,3 +215,10 @@ def test_rejections_carry_path_and_arrival_of_every_violation(spark, folder):
     got = [tuple(r) for r in jobs.graphml_rejections(spark, base).collect()]
     assert bag(got) == bag(exp)
     assert {r[0] for r in got} == {d for d, _, _, b in rows if brute.read(d, b)["violations"]}
+
+
+def test_each_state_of_a_piece_takes_one_search_for_comments(spark):
+    pieces = spark.createDataFrame([(1, 0, "<!-- a --> <!-- b"), (1, 1, "c --> <![CDATA[ d"), (1, 2, "]]> e")], "doc_id int, piece int, text string")
+    states = piece_transitions(pieces)
+    assert states._jdf.queryExecution().analyzed().toString().count("regexp_replace(") == 3
+    assert [tuple(r) for r in states.orderBy("piece").collect()] == [(1, 0, 1, None, None), (1, 1, 2, 2, 2), (1, 2, 0, 1, 0)]
