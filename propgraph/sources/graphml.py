graphml_edges: join key maps to whole pieces and list broken rules only where there are any

Symptom: graphml_edges shuffles every node and edge to find its property names, and checks the rules slowly for each of them.
Evidence: The parsed pieces were shuffled twice and their 618,410 elements once more. The stage that checks the rules took 11 CPU seconds, as it built the list of an element's property names again for every required property.
Fix: Pieces meet their key map before they are taken apart, and key declarations are a column of their own. Required properties are looked up in the element's map, and only elements that break a rule get a list of rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1562 -> 1094 s, shuffle 0.85 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.62 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 6876 -> 4469 s, shuffle 10.23 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.26 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1552 -> 1109 s, shuffle 0.85 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.63 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -22,9 +22,9 @@ files are not parsed in one piece:
    markup is not an element.
 5. **Resolve keys.** Property names come from the file's ``<key>``
    declarations, never from key ids. The per-document key map is joined to
-   the elements on the document and a salt; a file gets one copy of its map
-   per few pieces, so a small file costs one row and a huge file's elements
-   spread over many tasks.
+   the blocks on the document and a salt, before their elements are taken
+   apart; a file gets one copy of its map per few pieces, so a small file costs
+   one row and a huge file's blocks spread over many tasks.
 
 A document is *well formed* when every block parses, its ``<graphml>`` and
 ``<graph>`` tags nest into one ``<graphml>`` element with any number of graphs,
@@ -35,7 +35,8 @@ the whole document.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -313,7 +314,7 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
     """Parse each block with the XML reader, and list its skeleton tags.
 
     Returns ``doc_id, block, last, final, elements`` (the parsed nodes and edges and
-    what surrounds graphs) and the block's checks: ``corrupt``, ``head_ok``,
+    what surrounds graphs), ``keys`` (the key declarations among them) and the block's checks: ``corrupt``, ``head_ok``,
     ``tail_ok``, ``tags``, its graphml and graph tags in order, and ``frame``, the tags
     of the elements that hold a graph.
     """
@@ -345,6 +346,7 @@ def parse_blocks(block_rows: DataFrame) -> DataFrame:
         )
         .withColumn("corrupt", F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | F.col("bad_remark") | F.coalesce(misplaced, F.lit(False)))
         .withColumn("frame", F.array_join(F.transform(elements, _frame), ""))
+        .withColumn("keys", F.flatten(F.filter(elements["key"], lambda k: k.isNotNull())))
         .withColumn("elements", elements)
         .drop("bad_remark", "x")
     )
@@ -355,7 +357,7 @@ def _dedupe_last(props: Column) -> Column:
 
     The quadratic pass runs only for the rare element that repeats a property.
     """
-    names = F.transform(props, lambda p: p["name"])
+    names = props["name"]
     return F.when(F.size(names) == F.size(F.array_distinct(names)), props).otherwise(_last_of_each(props))
 
 
@@ -430,29 +432,32 @@ class GraphMLScan:
         """Ids of well-formed documents."""
         return self.document_checks.where("well_formed").select("doc_id")
 
+    @cached_property
+    def _salted_blocks(self) -> DataFrame:
+        """Parsed blocks with a salt, which spreads the blocks of a large document."""
+        return self.parsed.withColumn("salt", F.pmod(F.col("block"), self._copies()).cast("int"))
+
     @cached_property
     def _good_blocks(self) -> DataFrame:
         """Parsed blocks of well-formed documents, kept by a join on (document, salt)."""
-        p = self.parsed.withColumn("salt", F.pmod(F.col("block"), self._copies()).cast("int"))
-        return p.join(self._salted(self.well_formed), ["doc_id", "salt"], "left_semi").drop("salt")
+        return self._salted_blocks.join(self._salted(self.well_formed), ["doc_id", "salt"], "left_semi")
 
     @cached_property
     def _doc_copies(self) -> DataFrame:
         """Per document: how many salt values its rows spread over."""
         return self.parsed.groupBy("doc_id").agg(F.first(self._copies()).alias("copies"))
 
-    def _salted(self, doc_ids: DataFrame) -> DataFrame:
-        """Document ids copied once per salt value of the document, for joins that keep large files spread."""
-        return doc_ids.join(self._doc_copies, "doc_id").select(
-            "doc_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
+    def _salted(self, docs: DataFrame) -> DataFrame:
+        """Rows of documents copied once per salt value of the document, for joins that keep large files spread."""
+        return docs.join(self._doc_copies, "doc_id").select(
+            *docs.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
         )
 
     # ----------------------------------------------------------------- keys
     @cached_property
     def keys(self) -> DataFrame:
         """Key declarations of well-formed documents: ``doc_id, key_id, for_kind, attr_name, attr_type``."""
-        declaring = F.filter("elements", lambda e: e["key"].isNotNull())
-        k = self._good_blocks.select("doc_id", F.explode(F.flatten(F.transform(declaring, lambda e: e["key"]))).alias("k"))
+        k = self._good_blocks.select("doc_id", F.explode("keys").alias("k"))
         return k.select(
             "doc_id",
             F.col("k._id").alias("key_id"),
@@ -463,14 +468,12 @@ class GraphMLScan:
 
     @cached_property
     def _key_maps(self) -> DataFrame:
-        """Each document's key map, copied once per salt value of the document."""
+        """The key map of each well-formed document, NULL if it declares none, copied once per salt value of the document."""
         first = self.keys.where(F.col("key_id").isNotNull()).groupBy("doc_id", "key_id").agg(
             F.min(F.struct("attr_name", "attr_type")).alias("d")
         )
         maps = first.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("key_id", "d"))).alias("km"))
-        return maps.join(self._doc_copies, "doc_id").select(
-            "doc_id", "km", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("salt")
-        )
+        return self._salted(self.well_formed.distinct().join(maps, "doc_id", "left"))
 
     # ------------------------------------------------------------- elements
     @cached_property
@@ -480,30 +483,31 @@ class GraphMLScan:
         Columns: ``doc_id, element, ref, source, target, props`` where
         ``props`` is ``array<struct<name, type, value>>`` in file order.
         """
-        b = self._good_blocks
-        els = b.select("doc_id", "block", "n_pieces", F.posexplode("elements").alias("ord", "e")).where(F.col("e")[_KIND] != _REST).select(
-            "doc_id", F.col("e")[_KIND].alias("element"), F.col("e._id").alias("ref"),
-            *(F.when(F.col("e")[_KIND] == "edge", F.col(f"e._{end}")).alias(end) for end in ("source", "target")),
-            F.col("e.data").alias("data"), F.pmod(F.xxhash64("block", "ord"), self._copies()).cast("int").alias("salt"),
-        )
-        # Documents without any key declaration still need their elements.
-        joined = els.join(self._key_maps, ["doc_id", "salt"], "left")
+        # A block meets its key map before it is taken apart, so that no single element is shuffled.
+        joined = self._salted_blocks.join(self._key_maps, ["doc_id", "salt"])
+        els = joined.select("doc_id", "salt", "km", F.explode("elements").alias("e")).where(F.col("e")[_KIND] != _REST)
         km = F.col("km")
+        data = F.filter(F.coalesce(F.col("e.data"), F.array().cast(_DATA)), lambda d: d["_key"].isNotNull())
+        declared = F.transform(data, lambda d: F.struct(d["_key"].alias("key"), km[d["_key"]].alias("as"), F.coalesce(d["_VALUE"], F.lit("")).alias("value")))
         props = F.transform(
-            F.filter(F.coalesce(F.col("data"), F.array().cast(_DATA)), lambda d: d["_key"].isNotNull()),
+            declared,
             lambda d: F.struct(
-                F.coalesce(km[d["_key"]]["attr_name"], d["_key"]).alias("name"),
-                F.coalesce(km[d["_key"]]["attr_type"], F.lit("string")).alias("type"),
-                F.regexp_replace(F.coalesce(d["_VALUE"], F.lit("")), f"^{_MARK}", "").alias("value"),
+                F.coalesce(d["as"]["attr_name"], d["key"]).alias("name"),
+                F.coalesce(d["as"]["attr_type"], F.lit("string")).alias("type"),
+                F.when(d["value"].startswith(_MARK), F.substr(d["value"], F.lit(len(_MARK) + 1))).otherwise(d["value"]).alias("value"),
             ),
         )
-        return joined.select("doc_id", "salt", "element", "ref", "source", "target", props.alias("props"))
+        return els.select(
+            "doc_id", "salt", F.col("e")[_KIND].alias("element"), F.col("e._id").alias("ref"),
+            *(F.when(F.col("e")[_KIND] == "edge", F.col(f"e._{end}")).alias(end) for end in ("source", "target")),
+            props.alias("props"),
+        )
 
     @cached_property
     def element_maps(self) -> DataFrame:
         """``elements`` with ``props`` as a map, keeping the last value of a repeated property."""
-        e = self.elements
-        pm = F.map_from_entries(F.transform(_dedupe_last(F.col("props")), lambda p: F.struct(p["name"], p["value"])))
+        e = self.elements.withColumn("last", _dedupe_last(F.col("props")))
+        pm = F.map_from_arrays("last.name", "last.value")
         return e.select(
             "doc_id", "salt", "element", "ref", "source", "target", pm.alias("props"), F.col("props").alias("plist")
         )
@@ -516,10 +520,9 @@ class GraphMLScan:
         A document that is not well formed has exactly one ``malformed`` row.
         """
         e = self.element_maps
-        names = F.transform("plist", lambda p: p["name"])
 
         def has(k: str) -> Column:
-            return F.array_contains(names, F.lit(k))
+            return F.col("props")[k].isNotNull()
 
         is_node = F.col("element") == F.lit("node")
         is_edge = F.col("element") == F.lit("edge")
@@ -531,36 +534,29 @@ class GraphMLScan:
         is_route = F.coalesce(is_edge & (F.col("props")["labelE"] == F.lit(ROUTE)), F.lit(False))
         missing_edge = is_route & ~has("dist")
 
-        bad_value = F.exists(
-            "plist",
-            lambda p: (
-                ((p["type"] == F.lit("int")) & (~p["value"].rlike(_INT) | p["value"].try_cast("int").isNull()))
-                | ((p["type"] == F.lit("long")) & (~p["value"].rlike(_INT) | p["value"].try_cast("bigint").isNull()))
-                | (p["type"].isin("double", "float") & ~p["value"].rlike(_DECIMAL))
-                # Whatever a file declares, a value that the typed tables hold must fit its column.
-                | (
-                    ((airport & p["name"].isin(*_INT_COLUMNS)) | (is_route & (p["name"] == F.lit("dist"))))
-                    & (~p["value"].rlike(_INT) | p["value"].try_cast("int").isNull())
-                )
-                | (airport & p["name"].isin(*_DOUBLE_COLUMNS) & ~p["value"].rlike(_DECIMAL))
-            ),
-        )
+        def bad_number(p: Column) -> Column:
+            # Whatever a file declares, a value that the typed tables hold must fit its column.
+            column = (airport & p["name"].isin(*_INT_COLUMNS)) | (is_route & (p["name"] == F.lit("dist")))
+            not_whole = ~p["value"].rlike(_INT)
+            return (
+                (((p["type"] == F.lit("int")) | column) & (not_whole | p["value"].try_cast("int").isNull()))
+                | ((p["type"] == F.lit("long")) & (not_whole | p["value"].try_cast("bigint").isNull()))
+                | ((p["type"].isin("double", "float") | (airport & p["name"].isin(*_DOUBLE_COLUMNS))) & ~p["value"].rlike(_DECIMAL))
+            )
+
+        bad_value = F.exists("plist", bad_number)
 
         def not_id(c: Column) -> Column:
             return F.coalesce(~c.rlike(_INT) | c.try_cast("bigint").isNull(), F.lit(True))
 
         bad_id = F.when(is_node, not_id(F.col("ref"))).otherwise(not_id(F.col("source")) | not_id(F.col("target")))
-        repeated_prop = F.size(names) != F.size(F.array_distinct(names))
+        # The map has each name once.
+        repeated_prop = F.size("plist") != F.size("props")
         missing = F.when(is_node, missing_node).when(is_edge, missing_edge).otherwise(F.lit(False))
-        rules = F.array(
-            F.when(bad_id, F.lit("bad_id")),
-            F.when(missing, F.lit("missing")),
-            F.when(bad_value, F.lit("bad_value")),
-            F.when(repeated_prop, F.lit("repeated_property")),
-        )
-        per_element = e.select(
-            "doc_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"), "ref"
-        )
+        broken = {"bad_id": bad_id, "missing": missing, "bad_value": bad_value, "repeated_property": repeated_prop}
+        rules = F.array(*(F.when(found, F.lit(rule)) for rule, found in broken.items()))
+        # Few elements break a rule; only those get a list of them.
+        per_element = e.where(reduce(or_, broken.values())).select("doc_id", F.explode(rules).alias("rule"), "ref").where(F.col("rule").isNotNull())
 
         def number(c: str) -> Column:
             """An id as the number it is read as: 1, +1 and 01 are one id."""

@@ -222,3 +222,13 @@ def test_each_state_of_a_piece_takes_one_search_for_comments(spark):
     states = piece_transitions(pieces)
     assert states._jdf.queryExecution().analyzed().toString().count("regexp_replace(") == 3
     assert [tuple(r) for r in states.orderBy("piece").collect()] == [(1, 0, 1, None, None), (1, 1, 2, 2, 2), (1, 2, 0, 1, 0)]
+
+
+def test_elements_meet_their_keys_without_a_shuffle(spark, made_up):
+    plan = GraphMLScan(made_up).materialize("parsed").elements._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("explode(elements")]
+
+
+def test_only_elements_that_break_a_rule_get_a_list_of_rules(spark, made_up):
+    plan = GraphMLScan(made_up).materialize("elements").violations._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains(" not in plan and "explode(filter(" not in plan
